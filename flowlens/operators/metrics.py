@@ -59,7 +59,7 @@ def detection_scores(detections: DataFrame) -> DataFrame:
     """
     return detections.filter(F.col("label").isNotNull()).select(
         "setup_id", "flow_id", "label", "prediction",
-        F.element_at("raw_prediction", 2).alias("score"), "probability")
+        F.try_element_at("raw_prediction", F.lit(2)).alias("score"), "probability")
 
 
 # ---------------------------------------------------------------- counts
@@ -247,7 +247,7 @@ def loss_metrics(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     where ``p`` is the probability given to the true label.
     """
     scored, keys, synthetic = _keys(scored, by)
-    p_true = F.element_at(F.col("probability"), F.col("label").cast("int") + 1)
+    p_true = F.try_element_at(F.col("probability"), F.col("label").cast("int") + 1)
     loss = -F.log(F.greatest(p_true, F.lit(LOG_LOSS_EPS)))
     has_p = F.col("probability").isNotNull()
     out = scored.groupBy(*keys).agg(
