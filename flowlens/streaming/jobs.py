@@ -1 +1,180 @@
-"""Streaming jobs over a data folder."""
+"""Streaming jobs over a data folder, and over staged flow files.
+
+Jobs run their streams with ``availableNow`` (drain what is there, then
+stop) and return the final result read back from the sink. Checkpoints and
+sink folders live under the shared work folder; the scoring streams keep a
+stable checkpoint per input folder, so running them again resumes instead
+of rescoring.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flowlens.functions import codecs
+from flowlens.operators import columns, sampling
+from flowlens.plans import common
+from flowlens.sources.tables import FLOWS, MESSAGES, table_path
+from flowlens.sources.topics import FileTopic, as_records
+from flowlens.streaming import scoring, sinks, sources
+
+PUBLISH_ALL = 0
+STREAM_LIMIT = 1000
+THROTTLE_RECORDS = 500
+REPLAY_DRAWS = 10000
+
+
+def _run_folder(spark: SparkSession, data_dir: str, name: str, stable: bool = False) -> str:
+    base = common.artefact_path(spark, data_dir, "streams", name)
+    return base if stable else f"{base}/run-{uuid.uuid4().hex[:12]}"
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A sink folder read back; empty when the stream wrote nothing."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # the stream produced no batch, so the folder was never created
+        return spark.createDataFrame([], schema)
+
+
+def message_topic(data_dir: str) -> FileTopic:
+    """The flow topics' records as the data folder keeps them."""
+    folder, name = sources.split_path(table_path(data_dir, MESSAGES))
+    return FileTopic(folder, glob=name)
+
+
+def _score_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    model = common.saved_model(spark, data_dir, 1)
+    schema = common.document(spark, data_dir, topic=topic)
+    run = _run_folder(spark, data_dir, f"score-{topic}", stable=True)
+    results, quarantine = f"{run}/results", f"{run}/quarantine"
+    records = message_topic(data_dir).read_stream(spark)
+    writer = scoring.score_stream(records, topic, common.TOPIC_FORMATS[topic], schema, model,
+                                  results, quarantine, f"{run}/checkpoint")
+    sinks.drain(writer)
+    out = read_folder(spark, results, "topic string, partition int, offset bigint, "
+                      "FLOW_ID bigint, prediction double, p_attack double")
+    return out.select(*scoring.RESULT_COLUMNS)
+
+
+def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the CSV flow topic as a stream with the saved setup 1 model.
+
+    Decodes, validates (required fields and usable features), scores,
+    quarantines rejected records and appends results per micro-batch;
+    resumes from its checkpoint. Returns the results table.
+    """
+    return _score_topic(spark, data_dir, common.CSV_TOPIC)
+
+
+def score_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the JSON flow topic as a stream, under its pretty-printed document."""
+    return _score_topic(spark, data_dir, common.JSON_TOPIC)
+
+
+def read_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both flow topics from the earliest record, each payload as UTF-8 text."""
+    run = _run_folder(spark, data_dir, "read-topic")
+    stream = message_topic(data_dir).read_stream(spark).select(
+        "topic", "partition", "offset", "timestamp", codecs.payload_text("value").alias("text"))
+    sinks.drain(sinks.to_table(stream, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow Parquet file read as a stream under the flow document, to a table."""
+    run = _run_folder(spark, data_dir, "parquet-files")
+    schema = common.flow_document(spark, data_dir)
+    stream = sources.stream_parquet(spark, table_path(data_dir, FLOWS), schema)
+    sinks.drain(sinks.to_table(stream, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema(codecs.nullable(schema)).parquet(f"{run}/out")
+
+
+def limit_stream(spark: SparkSession, data_dir: str, n: int = STREAM_LIMIT) -> DataFrame:
+    """At most ``n`` flows in total from the flow file stream (all when ``n <= 0``)."""
+    run = _run_folder(spark, data_dir, "limit")
+    schema = common.flow_document(spark, data_dir)
+    stream = sources.limit_stream(
+        sources.stream_parquet(spark, table_path(data_dir, FLOWS), schema), n)
+    sinks.drain(sinks.to_table(stream, f"{run}/out", f"{run}/checkpoint"))
+    return read_folder(spark, f"{run}/out", codecs.nullable(schema))
+
+
+def publish_flow_dataset(spark: SparkSession, data_dir: str, n: int = PUBLISH_ALL) -> DataFrame:
+    """Publish flow files as CSV messages on the flow topic, then stop.
+
+    The file stream is drained in whole micro-batches straight into the
+    topic sink (no per-row jobs). ``n > 0`` publishes at most ``n`` rows.
+    Returns the published records: ``FLOW_ID, topic, value``.
+    """
+    run = _run_folder(spark, data_dir, "publish")
+    schema = common.flow_document(spark, data_dir)
+    stream = sources.limit_stream(
+        sources.stream_parquet(spark, table_path(data_dir, FLOWS), schema), n)
+    records = as_records(stream.select(codecs.encode_csv(schema).alias("value")),
+                         common.CSV_TOPIC)
+    topic = FileTopic(f"{run}/topic")
+    sinks.drain(topic.write_stream(records, f"{run}/checkpoint"))
+    published = topic.read(spark).select("topic", F.col("value").cast("string").alias("value"))
+    key_only = StructType([schema[common.FLOW_KEY]])
+    return codecs.unpack_csv(published, "value", key_only, ["topic", "value"],
+                             codecs.NULL_MARKER).select(common.FLOW_KEY, "topic", "value")
+
+
+def replay_random_flows(spark: SparkSession, data_dir: str, n: int = REPLAY_DRAWS) -> DataFrame:
+    """Replay ``n`` randomly drawn flows, without labels, as JSON messages.
+
+    Draws are seeded and uniform with replacement; the drawn rows are
+    fetched by a semi-join on the drawn keys, the label columns dropped
+    (an unknown name is an error), and the messages written to the topic in
+    one batch. Returns ``draw, FLOW_ID, value``.
+    """
+    flows = common.flows(spark, data_dir)
+    payload = columns.drop_columns(flows, ["Label", "Attack"])
+    draws = sampling.sample_with_replacement(flows, common.FLOW_KEY, n, common.SAMPLE_SEED)
+    picked = (payload.join(draws.select(common.FLOW_KEY).distinct(), common.FLOW_KEY,
+                           "left_semi").dropDuplicates([common.FLOW_KEY]))
+    out = draws.join(picked, common.FLOW_KEY).select(
+        "draw", common.FLOW_KEY, codecs.encode_json(payload.columns).alias("value")).checkpoint()
+    FileTopic(f"{_run_folder(spark, data_dir, 'replay')}/topic").write(
+        as_records(out, common.JSON_TOPIC))
+    return out
+
+
+def csv_files_to_table(spark: SparkSession, folder: str, schema: StructType, work: str,
+                       header: bool = False) -> DataFrame:
+    """A folder's headerless CSV flow files streamed under ``schema`` into a table."""
+    stream = sources.stream_csv(spark, folder, schema, header=header)
+    sinks.drain(sinks.to_table(stream, f"{work}/out", f"{work}/checkpoint"))
+    return read_folder(spark, f"{work}/out", codecs.nullable(schema))
+
+
+def parquet_files_each_batch(spark: SparkSession, folder: str, schema: StructType,
+                             work: str) -> DataFrame:
+    """Stream a folder of Parquet files one file per micro-batch into a batch writer.
+
+    Each micro-batch is written to ``<work>/batches/batch_id=<id>``. Returns
+    ``batch_id, n_rows`` counted from what was written.
+    """
+    stream = sources.stream_parquet(spark, folder, schema, max_files_per_trigger=1)
+    root = f"{work}/batches"
+    sinks.drain(sinks.to_batch_folders(stream, root, f"{work}/checkpoint"))
+    return sinks.batch_counts(read_folder(spark, root, "batch_id bigint"))
+
+
+def throttled_batches(spark: SparkSession, topic: FileTopic, work: str,
+                      max_records: int = THROTTLE_RECORDS) -> DataFrame:
+    """Consume a topic at most ``max_records`` records per micro-batch.
+
+    Returns ``batch_id, n_rows`` for every micro-batch.
+    """
+    stream = topic.read_stream(spark, max_records=max_records)
+    root = f"{work}/counts"
+    sinks.drain(sinks.count_batches(stream, root, f"{work}/checkpoint"))
+    counts = read_folder(spark, root, "n_rows bigint, batch_id bigint")
+    return counts.select(F.col(sinks.BATCH_COLUMN).cast("bigint").alias("batch_id"),
+                         F.col("n_rows").cast("bigint"))
