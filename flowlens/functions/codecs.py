@@ -64,7 +64,7 @@ def _csv_field(name: str, dtype, null_marker: str) -> Column:
                                         "timeZone": UTC})
     else:
         raise TypeError(f"column {name} of type {dtype.simpleString()} cannot be written as CSV")
-    return F.coalesce(text, F.lit(null_marker))
+    return F.when(col.isNull(), F.lit(null_marker)).otherwise(text)
 
 
 def encode_csv(schema: StructType, null_marker: str = NULL_MARKER) -> Column:
