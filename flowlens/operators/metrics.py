@@ -35,6 +35,17 @@ LOG_LOSS_EPS = 1e-15
 _GROUP = "_group"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small aggregate once and cut its lineage.
+
+    The aggregate is written to the session's checkpoint folder (a shared,
+    reliable location), so every metric derived from it reads it there
+    instead of rescanning the input, and a lost executor does not send the
+    job back to the input scan.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _div(num: Column, den: Column) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -289,15 +300,14 @@ def cumulative_counts(hist: DataFrame, by: list[str],
         F.percentile_approx("score", F.array(*[F.lit(q) for q in quantiles]), 10000).alias("cuts"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     # Bucket 0 holds the highest scores; equal scores always share a bucket.
-    placed = hist.join(stats, by).withColumn(
+    bucketed = hist.join(stats, by).withColumn(
         "bucket", F.size(F.filter("cuts", lambda c: c > F.col("score")))).drop("cuts")
     down = Window.partitionBy(*by, "bucket").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumns({"local_tp": F.sum("pos").over(down),
-                                 "local_fp": F.sum("neg").over(down)})
-    totals = hist.join(stats.select(*by, "cuts"), by).withColumn(
-        "bucket", F.size(F.filter("cuts", lambda c: c > F.col("score")))).groupBy(
-        *by, "bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
+    placed = bucketed.withColumns({"local_tp": F.sum("pos").over(down),
+                                   "local_fp": F.sum("neg").over(down)})
+    totals = bucketed.groupBy(*by, "bucket").agg(F.sum("pos").alias("b_pos"),
+                                                 F.sum("neg").alias("b_neg"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by, "bucket",
@@ -347,14 +357,14 @@ def roc_pr_areas(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     precision.
     """
     scored, keys, synthetic = _keys(scored, by)
-    points = cumulative_counts(score_histogram(scored, keys), keys)
+    points = cumulative_counts(materialize(score_histogram(scored, keys)), keys)
     return _finish(_areas(points, keys).drop("points"), synthetic)
 
 
 def roc_curve(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     """ROC points per group: ``threshold, tp, fp, tpr, fpr``; first row (null, 0, 0)."""
     scored, keys, synthetic = _keys(scored, by)
-    points = cumulative_counts(score_histogram(scored, keys), keys)
+    points = cumulative_counts(materialize(score_histogram(scored, keys)), keys)
     body = points.select(*keys, F.col("score").alias("threshold"), "tp", "fp",
                          _div(F.col("tp"), F.col("P")).alias("tpr"),
                          _div(F.col("fp"), F.col("N")).alias("fpr"))
@@ -368,7 +378,7 @@ def roc_curve(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
 def pr_curve(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     """PR points per group: ``threshold, tp, fp, recall, precision``."""
     scored, keys, synthetic = _keys(scored, by)
-    points = cumulative_counts(score_histogram(scored, keys), keys)
+    points = cumulative_counts(materialize(score_histogram(scored, keys)), keys)
     out = points.select(*keys, F.col("score").alias("threshold"), "tp", "fp",
                         _div(F.col("tp"), F.col("P")).alias("recall"),
                         _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))
@@ -420,7 +430,7 @@ def evaluation_report(scored: DataFrame, by: list[str] | None = None) -> DataFra
     0 and 1. Values are doubles; a zero denominator gives null.
     """
     scored, keys, synthetic = _keys(scored, by)
-    fine = fine_histogram(scored, keys)
+    fine = materialize(fine_histogram(scored, keys))
     counts = _counts_from_fine(fine, keys)
     weighted = _weighted(counts, keys)
     areas = _areas(cumulative_counts(_hist_from_fine(fine, keys), keys), keys)
