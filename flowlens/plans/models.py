@@ -8,8 +8,7 @@ shared work folder, one per setup and input folder.
 
 from __future__ import annotations
 
-import logging
-
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from flowlens.operators import metrics, sampling, training
 from flowlens.operators.setups import resolve_columns
 from flowlens.plans import common
 
-log = logging.getLogger(__name__)
-
 ROOT_SETUP = 1          # the deployed decision tree, twelve features
 FOREST_SETUP = 2        # random forest grid, selected by PR area
 BOOSTED_SETUP = 3       # boosted trees grid, selected by ROC area
@@ -136,10 +133,30 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str,
     once and returns ``(metric, class, value)`` rows.
     """
     model = common.saved_model(spark, data_dir, setup_id)
-    cols = training.model_columns(model)
-    importances = feature_importance_rows(model)
-    for position, feature, importance in importances:
+    for position, feature, importance in feature_importance_rows(model):
         print(f"{position:>3} {feature}: {importance:.4f}")
+    return _evaluate_on_sample(spark, data_dir, model)
+
+
+def evaluate_cross_validated_model(spark: SparkSession, data_dir: str,
+                                   setup_id: int = FOREST_SETUP) -> DataFrame:
+    """Evaluate the saved best model of a cross-validated setup on the 0.2 hash sample.
+
+    Uses the model ``train_cross_validated_model`` saves (running the
+    cross-validation first when none is saved yet) and returns the same
+    ``(metric, class, value)`` report as ``evaluate_saved_model``.
+    """
+    path = common.model_path(spark, data_dir, setup_id, "best")
+    try:
+        model = PipelineModel.load(path)
+    except Exception:  # no cross-validated model saved at this path yet
+        train_cross_validated_model(spark, data_dir, setup_id)
+        model = PipelineModel.load(path)
+    return _evaluate_on_sample(spark, data_dir, model)
+
+
+def _evaluate_on_sample(spark: SparkSession, data_dir: str, model) -> DataFrame:
+    cols = training.model_columns(model)
     flows = common.flows(spark, data_dir)
     label = next(f.name for f in flows.schema.fields
                  if f.name.lower() == cols["label_col"].lower())
