@@ -148,10 +148,11 @@ def fold_metrics(setup: Setup, flows: DataFrame, key: str, folds: int,
                  metric: str, parallelism: int = 1, fold_seed: int = 42) -> DataFrame:
     """Held-out metric per (grid point, fold), folds by key hash.
 
-    Each grid point is fitted on the other folds and measured on the held
-    out one by the exact area (``areaUnderROC`` or ``areaUnderPR``) over the
-    class-1 raw score. Fits run ``parallelism`` at a time. Returns
-    ``max_depth, num_trees, fold, metric``.
+    Each grid point is fitted on the other folds (``parallelism`` fits at a
+    time) and measured on the held-out one by the exact area
+    (``areaUnderROC`` or ``areaUnderPR``) over the class-1 raw score. All
+    held-out scores are then evaluated together in one grouped metrics job.
+    Returns ``max_depth, num_trees, fold, metric``.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least 2 folds")
@@ -162,22 +163,30 @@ def fold_metrics(setup: Setup, flows: DataFrame, key: str, folds: int,
             .persist(StorageLevel.MEMORY_AND_DISK))
     area = {"areaUnderROC": "auc", "areaUnderPR": "auc_pr"}[metric]
 
-    def run(task):
+    def fit(task):
         point, fold = task
         model = pipeline(setup.classifier, label, features, point, setup.max_bins,
                          setup.seed).fit(data.filter(F.col("_fold") != fold))
         held = model.transform(data.filter(F.col("_fold") == fold))
-        scored = held.select(F.col(label).alias("label"),
-                             F.col("prediction"),
-                             vector_to_array("rawPrediction")[1].alias("score"))
-        value = metrics.roc_pr_areas(scored).first()[area]
-        return (point.max_depth, point.num_trees, fold, value)
+        return held.select(F.lit(point.max_depth).alias("max_depth"),
+                           F.lit(point.num_trees).cast("int").alias("num_trees"),
+                           F.lit(fold).alias("fold"),
+                           F.col(label).alias("label"), F.col("prediction"),
+                           vector_to_array("rawPrediction")[1].alias("score"))
 
     tasks = [(p, f) for p in grid(setup) for f in range(folds)]
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, tasks))
+            held_out = list(pool.map(fit, tasks))
+        by = ["max_depth", "num_trees", "fold"]
+        scored = metrics.union_all(held_out).withColumn(
+            "_point", F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-"))
+                                          for c in by]))
+        areas = metrics.roc_pr_areas(scored, ["_point"])
+        keys = scored.select("_point", *by).distinct()
+        return (keys.join(areas, "_point")
+                .select(F.col("max_depth").cast("int"), F.col("num_trees").cast("int"),
+                        F.col("fold").cast("int"), F.col(area).alias("metric"))
+                .checkpoint())
     finally:
         data.unpersist()
-    return flows.sparkSession.createDataFrame(
-        results, "max_depth int, num_trees int, fold int, metric double")
