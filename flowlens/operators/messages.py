@@ -10,8 +10,6 @@ first reason it cannot be scored, so no record disappears silently.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,16 +47,34 @@ def decode_topics(records: DataFrame, plans: list[tuple[str, str, StructType]],
     """Decode several topics, each with its own format and schema, into one table.
 
     ``plans`` lists ``(topic, format, schema)``; every schema must declare the
-    same fields. Each record is decoded once, by the decoder of its topic.
+    same fields with the same types. The records are read once and each is
+    parsed once, by the decoder of its topic; timestamp text is then typed
+    by that topic's format.
     """
-    names = [f.name for f in plans[0][2].fields]
-    for _, _, schema in plans[1:]:
-        if [f.name for f in schema.fields] != names:
+    schema = plans[0][2]
+    wire = codecs.wire_schema(schema)
+    for _, _, other in plans[1:]:
+        if codecs.wire_schema(other).simpleString() != wire.simpleString():
             raise ValueError("topic schemas declare different fields")
-    parts = [decode_records(records.filter(F.col("topic") == topic), fmt, schema,
-                            with_text=with_text)
-             for topic, fmt, schema in plans]
-    return reduce(DataFrame.unionByName, parts)
+    topic = F.col("topic")
+    staged = records.filter(topic.isin([t for t, _, _ in plans])).select(
+        *POSITION, codecs.payload_text("value").alias("raw"))
+    decoded: Column = F.lit(None).cast(wire)
+    for name, fmt, doc in reversed(plans):
+        parse = codecs.decode_csv if fmt == "csv" else codecs.decode_json
+        if fmt not in FORMATS:
+            raise ValueError(f"unsupported message format {fmt!r}; expected one of {FORMATS}")
+        decoded = F.when(topic == name, parse(F.col("raw"), doc)).otherwise(decoded)
+    keep = POSITION + (["raw"] if with_text else [])
+    wide = codecs.unpack(staged, decoded, keep)
+
+    def timestamp(text: Column) -> Column:
+        typed: Column = F.lit(None).cast("timestamp")
+        for name, fmt, _ in reversed(plans):
+            typed = F.when(topic == name, codecs.TIMESTAMP_READERS[fmt](text)).otherwise(typed)
+        return typed
+
+    return codecs.type_fields(wide, schema, keep, timestamp)
 
 
 def filter_required(decoded: DataFrame, schema: StructType) -> DataFrame:

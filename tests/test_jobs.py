@@ -144,6 +144,9 @@ def test_messages_are_all_accounted_for(spark, data):
     rejected = messages.quarantine_rejected_messages(spark, data)
     accepted, _ = messages.split_flow_records(spark, data)
     assert accepted.count() + rejected.count() == records.count()
+    singles = messages.decode_csv_messages(spark, data).unionByName(
+        messages.decode_json_messages(spark, data))
+    assert unpacked.exceptAll(singles).count() == 0 and singles.exceptAll(unpacked).count() == 0
     kept = messages.filter_required_fields(spark, data)
     assert kept.count() <= messages.decode_csv_messages(spark, data).count()
 
