@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.checks import is_numeric
+from flowlens.functions.literals import literal_frame
 
 
 class SetupError(ValueError):
@@ -64,7 +65,7 @@ def schema_columns(spark: SparkSession, schema: StructType) -> DataFrame:
     Bounded by the schema width, so it is safe to broadcast.
     """
     rows = [(f.name.lower(), f.name, is_numeric(f.dataType)) for f in schema.fields]
-    return spark.createDataFrame(rows, "column_lc string, column string, numeric boolean")
+    return literal_frame(spark, rows, "column_lc string, column string, numeric boolean")
 
 
 def check_setups(setups: DataFrame, schema: StructType) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.literals import literal_frame
 from flowlens.operators import metrics, sampling, training
 from flowlens.operators.setups import resolve_columns
 from flowlens.plans import common
@@ -184,7 +185,8 @@ def holdout_train_evaluate(spark: SparkSession, data_dir: str,
 def model_columns(spark: SparkSession, data_dir: str, setup_id: int = ROOT_SETUP) -> DataFrame:
     """Which columns the saved model reads and writes, taken from the model."""
     cols = training.model_columns(common.saved_model(spark, data_dir, setup_id))
-    return spark.createDataFrame(
+    return literal_frame(
+        spark,
         [(cols["label_col"], cols["features"], cols["prediction_col"], cols["probability_col"])],
         "label_col string, features array<string>, prediction_col string, probability_col string")
 
@@ -217,4 +219,4 @@ def feature_importances(spark: SparkSession, data_dir: str,
                         setup_id: int = ROOT_SETUP) -> DataFrame:
     """Importance of each feature of the saved model, by real feature name."""
     rows = feature_importance_rows(common.saved_model(spark, data_dir, setup_id))
-    return spark.createDataFrame(rows, "position int, feature string, importance double")
+    return literal_frame(spark, rows, "position int, feature string, importance double")
