@@ -22,8 +22,10 @@ from pyspark.ml.classification import (
     GBTClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -190,3 +192,84 @@ def fold_metrics(setup: Setup, flows: DataFrame, key: str, folds: int,
                 .checkpoint())
     finally:
         data.unpersist()
+
+
+# ------------------------------------------------------- saved estimators
+
+
+def setup_estimator(setup: Setup, schema, metric_bins: int = 0):
+    """A setup as an unfitted Spark ML estimator.
+
+    A pipeline setup becomes a ``Pipeline`` at its first grid point; a
+    cross-validator setup becomes a ``CrossValidator`` over its whole grid,
+    selecting by its metric on the class-1 raw score (exact curves when
+    ``metric_bins`` is 0).
+    """
+    label, features = resolve_columns(setup, schema)
+    points = grid(setup)
+    base = pipeline(setup.classifier, label, features, points[0], setup.max_bins, setup.seed)
+    if setup.kind != "cross-validator":
+        return base
+    clf = base.getStages()[-1]
+    builder = ParamGridBuilder().addGrid(clf.maxDepth, sorted(set(setup.max_depth)))
+    if setup.classifier == "random_forest" and setup.num_trees:
+        builder = builder.addGrid(clf.numTrees, sorted(set(setup.num_trees)))
+    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
+                                              metricName=setup.metric or "areaUnderROC",
+                                              numBins=metric_bins)
+    return CrossValidator(estimator=base, estimatorParamMaps=builder.build(), evaluator=evaluator,
+                          numFolds=setup.num_folds, parallelism=setup.parallelism, seed=setup.seed)
+
+
+def save_estimator(estimator, path: str) -> None:
+    """Save an unfitted estimator with overwrite."""
+    estimator.write().overwrite().save(path)
+
+
+def load_estimator(path: str):
+    """Load a saved ``Pipeline`` or ``CrossValidator``, whichever the path holds."""
+    try:
+        return CrossValidator.load(path)
+    except Exception:  # the path holds a plain pipeline
+        return Pipeline.load(path)
+
+
+def estimator_columns(estimator) -> tuple[str, list[str]]:
+    """(label, input feature columns) of a saved estimator, read from its stages.
+
+    The label comes from the last stage; the inputs from the first stage that
+    has input columns (not necessarily stage 0).
+    """
+    inner = estimator.getEstimator() if isinstance(estimator, CrossValidator) else estimator
+    stages = inner.getStages()
+    first = next((s for s in stages if hasattr(s, "getInputCols")), None)
+    if first is None:
+        raise ValueError("the saved pipeline has no stage with input columns")
+    return stages[-1].getLabelCol(), list(first.getInputCols())
+
+
+def fit_saved_estimator(path: str, flows: DataFrame, key: str, folds: int | None = None,
+                        parallelism: int | None = None, fold_seed: int = 42):
+    """Fit a saved estimator on all usable rows.
+
+    A cross-validator takes ``folds`` and ``parallelism`` (overriding the
+    saved values) and hash folds of ``key``; fewer than 2 folds is rejected
+    before any fitting. Returns ``(PipelineModel, avg_metrics or None)``;
+    for a cross-validator the model is the best grid point refitted on all
+    usable rows.
+    """
+    estimator = load_estimator(path)
+    label, features = estimator_columns(estimator)
+    by_lower = {f.name.lower(): f.name for f in flows.schema.fields}
+    label = by_lower.get(label.lower(), label)
+    rows = usable_rows(flows, label, features)
+    if not isinstance(estimator, CrossValidator):
+        return estimator.fit(rows), None
+    folds = folds if folds is not None else estimator.getNumFolds()
+    if folds < 2:
+        raise ValueError("cross-validation needs at least 2 folds")
+    estimator = (estimator.copy().setNumFolds(folds)
+                 .setParallelism(parallelism or estimator.getParallelism())
+                 .setFoldCol("_fold"))
+    cv_model = estimator.fit(rows.withColumn("_fold", hash_fold(key, folds, fold_seed)))
+    return cv_model.bestModel, list(cv_model.avgMetrics)

@@ -11,6 +11,7 @@ from flowlens.operators.setups import check_setups, resolve_columns
 from flowlens.plans import common
 from flowlens.sources import files, schema_docs
 from flowlens.sources.tables import FLOWS, SCHEMA_DOCS, SETUPS, read_table, table_path
+from flowlens.sources.topics import FileTopic, as_records
 
 PUBLISH_COUNT = 1000
 REPLAY_DRAWS = 10000
@@ -69,13 +70,17 @@ def publish_shuffled_sample(spark: SparkSession, data_dir: str,
                             n: int = PUBLISH_COUNT) -> DataFrame:
     """The first ``n`` flows of the seeded order as CSV messages for the flow topic.
 
-    Shuffles as a batch (a distributed top-n), then limits, then encodes.
+    Shuffles as a batch (a distributed top-n), then limits, then encodes and
+    publishes the records to the topic in one write; returns them.
     """
     flows = common.flows(spark, data_dir)
     head = sampling.shuffled_head(flows, common.FLOW_KEY, n, common.SAMPLE_SEED)
-    return head.select(
+    out = head.select(
         "position", common.FLOW_KEY, F.lit(common.CSV_TOPIC).alias("topic"),
-        codecs.encode_csv(flows.schema).alias("value"))
+        codecs.encode_csv(flows.schema).alias("value")).checkpoint()
+    FileTopic(common.artefact_path(spark, data_dir, "topics", "shuffled-sample")).write(
+        as_records(out))
+    return out
 
 
 def drop_columns(spark: SparkSession, data_dir: str,

@@ -140,3 +140,32 @@ def test_drop_columns_checks_names_first(spark):
     assert columns.drop_columns(df, ["Label"]).columns == ["FLOW_ID", "PORT", "PKTS", "RATE"]
     with pytest.raises(ValueError):
         columns.drop_columns(df, ["Label", "label"])
+
+
+def test_saved_pipeline_setup_fits(spark, scratch):
+    df = flows_frame(spark)
+    path = os.path.join(scratch, "setup")
+    training.save_estimator(training.setup_estimator(setup(), df.schema), path)
+    loaded = training.load_estimator(path)
+    assert training.estimator_columns(loaded) == ("Label", ["PORT", "PKTS", "RATE"])
+    model, avg = training.fit_saved_estimator(path, df, "FLOW_ID")
+    assert avg is None
+    direct = training.fit_setup(setup(), df)
+    rows = training.usable_rows(df, "Label", ["PORT", "PKTS", "RATE"])
+    a = sorted(r.prediction for r in model.transform(rows).select("prediction").collect())
+    b = sorted(r.prediction for r in direct.transform(rows).select("prediction").collect())
+    assert a == b
+
+
+def test_saved_cross_validator_matches_fold_loop(spark, scratch):
+    df = flows_frame(spark)
+    cv = setup(kind="cross-validator", max_depth=(1, 3), num_folds=3, metric="areaUnderROC")
+    path = os.path.join(scratch, "cv")
+    training.save_estimator(training.setup_estimator(cv, df.schema), path)
+    model, avg = training.fit_saved_estimator(path, df, "FLOW_ID", folds=3, parallelism=2)
+    ours = training.fold_metrics(cv, df, "FLOW_ID", 3, "areaUnderROC", 2)
+    mean = {r.max_depth: r.m for r in ours.groupBy("max_depth").agg(F.avg("metric").alias("m")).collect()}
+    assert avg == pytest.approx([mean[1], mean[3]], abs=1e-9)
+    assert model.stages[-1].getMaxDepth() == (1 if mean[1] > mean[3] else 3)
+    with pytest.raises(ValueError):
+        training.fit_saved_estimator(path, df, "FLOW_ID", folds=1)

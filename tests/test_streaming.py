@@ -111,3 +111,11 @@ def test_score_stream_equals_batch_and_resumes(spark, tiny, scratch):
     assert results.count() + quarantine.count() == records.count()
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
         "no_payload", "required_missing", "unusable_feature"}
+
+
+def test_console_sink_runs(spark, scratch):
+    df = frame(spark, 5)
+    df.write.parquet(f"{scratch}/in")
+    stream = sources.stream_parquet(spark, f"{scratch}/in", df.schema)
+    query = sinks.drain(sinks.to_console(stream, "flow-preview", f"{scratch}/cp"))
+    assert query.lastProgress["numInputRows"] == 5
