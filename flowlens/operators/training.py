@@ -87,8 +87,11 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 def classifier(kind: str, label: str, point: GridPoint, max_bins: int, seed: int):
     """A tree classifier of the named kind at one grid point."""
+    # Node-id caching with periodic checkpoints keeps deep trees on large inputs
+    # from rescanning and from growing long lineages; the fitted model is the same.
     common = {"labelCol": label, "featuresCol": FEATURES_COL, "maxDepth": point.max_depth,
-              "maxBins": max_bins, "seed": seed}
+              "maxBins": max_bins, "seed": seed, "cacheNodeIds": True,
+              "checkpointInterval": 10}
     if kind == "decision_tree":
         return DecisionTreeClassifier(**common)
     if kind == "random_forest":
