@@ -41,11 +41,15 @@ def scan_with_schema(spark: SparkSession, path: str, declared: StructType) -> Da
     return spark.read.schema(declared).parquet(path)
 
 
-def scan_by_extension(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``.csv`` file (header row, inferred types) or a ``.parquet`` file."""
+def scan_by_extension(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read a ``.csv`` file (header row, inferred types) or a ``.parquet`` file.
+
+    Inferring CSV types reads the data once before the scan; on large inputs
+    ``sampling_ratio`` below 1 infers them from a share of the rows.
+    """
     lowered = path.rstrip("/").lower()
     if lowered.endswith(".csv"):
-        return spark.read.csv(path, header=True, inferSchema=True)
+        return spark.read.csv(path, header=True, inferSchema=True, samplingRatio=sampling_ratio)
     if lowered.endswith(".parquet"):
         return spark.read.parquet(path)
     raise ValueError(f"unsupported file type: {path} (expected .csv or .parquet)")

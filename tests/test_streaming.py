@@ -119,3 +119,24 @@ def test_console_sink_runs(spark, scratch):
     stream = sources.stream_parquet(spark, f"{scratch}/in", df.schema)
     query = sinks.drain(sinks.to_console(stream, "flow-preview", f"{scratch}/cp"))
     assert query.lastProgress["numInputRows"] == 5
+
+
+def test_publish_at_most_n(spark, tiny):
+    out = jobs.publish_flow_dataset(spark, tiny, n=100)
+    assert out.count() == 100
+    table = common.flows(spark, tiny)
+    assert out.select("FLOW_ID").exceptAll(table.select("FLOW_ID")).count() == 0
+    assert {r.topic for r in out.select("topic").distinct().collect()} == {common.CSV_TOPIC}
+
+
+def test_paced_stream_respects_the_cap(spark, scratch):
+    topic = FileTopic(f"{scratch}/topic", segment_records=5)
+    topic.write(as_records(spark.range(23).select(F.col("id").cast("string").alias("value")), "t"))
+    root = f"{scratch}/counts"
+    writer = sinks.paced(sinks.count_batches(topic.read_stream(spark, max_records=10), root,
+                                             f"{scratch}/cp"), "100 milliseconds")
+    query = writer.start()
+    query.processAllAvailable()
+    query.stop()
+    counts = [r.n_rows for r in spark.read.parquet(root).collect()]
+    assert max(counts) <= 10 and sum(counts) == 23
