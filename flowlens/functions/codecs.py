@@ -94,12 +94,12 @@ def nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
 
 
-def wire_schema(schema: StructType) -> StructType:
-    """The schema messages are first read under: timestamp fields as text.
+def json_wire_schema(schema: StructType) -> StructType:
+    """The schema JSON messages are first read under: timestamp fields as text.
 
-    Producers write timestamps as text or, in JSON, as epoch milliseconds;
-    reading them as text first lets ``csv_timestamp`` / ``json_timestamp``
-    type them after the one parse of the message.
+    JSON producers write timestamps as text or as epoch milliseconds; reading
+    them as text first lets ``json_timestamp`` type both after the one parse
+    of the message.
     """
     return StructType([
         StructField(f.name, StringType() if isinstance(f.dataType, TimestampType) else f.dataType,
@@ -107,61 +107,47 @@ def wire_schema(schema: StructType) -> StructType:
         for f in schema.fields])
 
 
-def csv_timestamp(text: Column) -> Column:
-    """CSV timestamp text as an instant, read as UTC unless it names its zone."""
-    has_zone = text.rlike(r"([Zz]|[+-]\d\d(:?\d\d)?)$")
-    return F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
-
-
 def json_timestamp(text: Column) -> Column:
     """A JSON timestamp value as an instant.
 
-    Integers are epoch milliseconds; text is read as UTC unless it names
-    its own zone; anything else is null.
+    Integers are epoch milliseconds; text is read by Spark's JSON timestamp
+    parser in UTC; anything else is null.
     """
+    parsed = F.from_json(F.to_json(F.struct(text.alias("t"))), "t timestamp",
+                         {"mode": "PERMISSIVE", "timeZone": UTC})["t"]
     return (F.when(text.rlike(r"^-?\d+$"), F.timestamp_millis(text.try_cast("bigint")))
-            .otherwise(csv_timestamp(text)))
-
-
-TIMESTAMP_READERS = {"csv": csv_timestamp, "json": json_timestamp}
+            .otherwise(parsed))
 
 
 def decode_csv(text: Column | str, schema: StructType, null_marker: str | None = None) -> Column:
-    """Struct of the declared fields bound to CSV tokens by position (timestamps as text)."""
+    """Struct of the declared fields, bound to CSV tokens by position."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_csv(text, wire_schema(schema).toDDL(), csv_options(null_marker))
+    return F.from_csv(text, nullable(schema).toDDL(), csv_options(null_marker))
 
 
 def decode_json(text: Column | str, schema: StructType) -> Column:
     """Struct of the declared fields bound to JSON keys by exact name (timestamps as text)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, wire_schema(schema), {"mode": "PERMISSIVE", "timeZone": UTC})
+    return F.from_json(text, json_wire_schema(schema), {"mode": "PERMISSIVE", "timeZone": UTC})
 
 
-def type_fields(df: DataFrame, schema: StructType, keep: list[str], timestamp) -> DataFrame:
-    """``keep`` columns and the declared fields, timestamp text typed by ``timestamp``.
-
-    ``timestamp`` is one reader for every row, or a Column-to-Column function
-    chosen per row by the caller.
-    """
-    return df.select(*keep, *[
-        timestamp(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, TimestampType) else F.col(f"`{f.name}`")
-        for f in schema.fields])
+def typed_json_field(value: Column, dtype) -> Column:
+    """A field of a JSON-decoded struct in its declared type."""
+    return json_timestamp(value) if isinstance(dtype, TimestampType) else value
 
 
 def unpack_csv(df: DataFrame, text: Column | str, schema: StructType, keep: list[str],
                null_marker: str | None = None) -> DataFrame:
-    """``keep`` columns and the declared fields decoded from CSV text, typed."""
-    wide = unpack(df, decode_csv(text, schema, null_marker), keep)
-    return type_fields(wide, schema, keep, csv_timestamp)
+    """``keep`` columns and the declared fields decoded from CSV text."""
+    return unpack(df, decode_csv(text, schema, null_marker), keep)
 
 
 def unpack_json(df: DataFrame, text: Column | str, schema: StructType,
                 keep: list[str]) -> DataFrame:
     """``keep`` columns and the declared fields decoded from JSON text, typed."""
     wide = unpack(df, decode_json(text, schema), keep)
-    return type_fields(wide, schema, keep, json_timestamp)
+    return wide.select(*keep, *[typed_json_field(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
+                                for f in schema.fields])
 
 
 def payload_text(value: Column | str) -> Column:

@@ -47,34 +47,33 @@ def decode_topics(records: DataFrame, plans: list[tuple[str, str, StructType]],
     """Decode several topics, each with its own format and schema, into one table.
 
     ``plans`` lists ``(topic, format, schema)``; every schema must declare the
-    same fields with the same types. The records are read once and each is
-    parsed once, by the decoder of its topic; timestamp text is then typed
-    by that topic's format.
+    same fields. The records are read once and each is parsed once, by the
+    decoder of its topic (the others are not evaluated for it).
     """
     schema = plans[0][2]
-    wire = codecs.wire_schema(schema)
-    for _, _, other in plans[1:]:
-        if codecs.wire_schema(other).simpleString() != wire.simpleString():
+    names = [f.name for f in schema.fields]
+    for _, fmt, other in plans:
+        if [f.name for f in other.fields] != names:
             raise ValueError("topic schemas declare different fields")
+        if fmt not in FORMATS:
+            raise ValueError(f"unsupported message format {fmt!r}; expected one of {FORMATS}")
     topic = F.col("topic")
     staged = records.filter(topic.isin([t for t, _, _ in plans])).select(
         *POSITION, codecs.payload_text("value").alias("raw"))
-    decoded: Column = F.lit(None).cast(wire)
-    for name, fmt, doc in reversed(plans):
-        parse = codecs.decode_csv if fmt == "csv" else codecs.decode_json
-        if fmt not in FORMATS:
-            raise ValueError(f"unsupported message format {fmt!r}; expected one of {FORMATS}")
-        decoded = F.when(topic == name, parse(F.col("raw"), doc)).otherwise(decoded)
+    parsed = F.struct(*[
+        F.when(topic == name, (codecs.decode_csv if fmt == "csv" else codecs.decode_json)(
+            F.col("raw"), doc)).alias(f"_p{i}")
+        for i, (name, fmt, doc) in enumerate(plans)])
     keep = POSITION + (["raw"] if with_text else [])
-    wide = codecs.unpack(staged, decoded, keep)
+    wide = codecs.unpack(staged, parsed, keep)
 
-    def timestamp(text: Column) -> Column:
-        typed: Column = F.lit(None).cast("timestamp")
-        for name, fmt, _ in reversed(plans):
-            typed = F.when(topic == name, codecs.TIMESTAMP_READERS[fmt](text)).otherwise(typed)
-        return typed
+    def field(f) -> Column:
+        values = [F.col(f"_p{i}")[f.name] if fmt == "csv"
+                  else codecs.typed_json_field(F.col(f"_p{i}")[f.name], f.dataType)
+                  for i, (_, fmt, _) in enumerate(plans)]
+        return F.coalesce(*values).alias(f.name)
 
-    return codecs.type_fields(wide, schema, keep, timestamp)
+    return wide.select(*keep, *[field(f) for f in schema.fields])
 
 
 def filter_required(decoded: DataFrame, schema: StructType) -> DataFrame:
