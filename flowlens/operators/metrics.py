@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.session import materialize
+
 CLASSES = (0, 1)
 PREFIX_BUCKETS = 256
 MAX_BINS = 1000
@@ -35,17 +37,6 @@ LOG_LOSS_EPS = 1e-15
 _GROUP = "_group"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small aggregate once and cut its lineage.
-
-    The aggregate is written to the session's checkpoint folder (a shared,
-    reliable location), so every metric derived from it reads it there
-    instead of rescanning the input, and a lost executor does not send the
-    job back to the input scan.
-    """
-    return df.checkpoint(eager=True)
-
-
 def _div(num: Column, den: Column) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))

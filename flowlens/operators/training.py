@@ -34,6 +34,7 @@ from flowlens.functions.checks import all_usable, feature_problem
 from flowlens.functions.hashing import hash_fold
 from flowlens.operators import metrics
 from flowlens.operators.setups import Setup, resolve_columns
+from flowlens.session import materialize
 
 FEATURES_COL = "features"
 GBT_ROUNDS = 20
@@ -189,7 +190,7 @@ def fold_metrics(setup: Setup, flows: DataFrame, key: str, folds: int,
         return (keys.join(areas, "_point")
                 .select(F.col("max_depth").cast("int"), F.col("num_trees").cast("int"),
                         F.col("fold").cast("int"), F.col(area).alias("metric"))
-                .checkpoint())
+                .transform(materialize))
     finally:
         data.unpersist()
 

@@ -9,6 +9,7 @@ from flowlens.functions import codecs
 from flowlens.operators import columns, sampling, training
 from flowlens.operators.setups import check_setups, resolve_columns
 from flowlens.plans import common
+from flowlens.session import materialize
 from flowlens.sources import files, schema_docs
 from flowlens.sources.tables import FLOWS, SCHEMA_DOCS, SETUPS, read_table, table_path
 from flowlens.sources.topics import FileTopic, as_records
@@ -77,7 +78,7 @@ def publish_shuffled_sample(spark: SparkSession, data_dir: str,
     head = sampling.shuffled_head(flows, common.FLOW_KEY, n, common.SAMPLE_SEED)
     out = head.select(
         "position", common.FLOW_KEY, F.lit(common.CSV_TOPIC).alias("topic"),
-        codecs.encode_csv(flows.schema).alias("value")).checkpoint()
+        codecs.encode_csv(flows.schema).alias("value")).transform(materialize)
     FileTopic(common.artefact_path(spark, data_dir, "topics", "shuffled-sample")).write(
         as_records(out))
     return out

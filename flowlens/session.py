@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 WORKSPACE_CONF = "flowlens.workspace"
 
@@ -72,3 +73,36 @@ def data_tag(data_dir: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([workspace(spark), "flowlens", *parts])
+
+
+def checkpoint_ready(spark: SparkSession) -> bool:
+    """Whether reliable checkpoints can be written.
+
+    Applies ``spark.checkpoint.dir`` from the session's settings when the
+    context has not taken it up yet; never invents a folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return True
+    return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Written to the session's checkpoint folder (shared, reliable storage), so
+    everything derived from it reads it there instead of recomputing it, and
+    a lost executor does not send the job back to the input scan. Without a
+    checkpoint folder the rows are kept persisted instead (same single
+    computation, recomputed from lineage only if cached blocks are lost).
+    """
+    if checkpoint_ready(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

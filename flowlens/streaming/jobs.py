@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from flowlens.functions import codecs
 from flowlens.operators import columns, sampling
 from flowlens.plans import common
+from flowlens.session import materialize
 from flowlens.sources.tables import FLOWS, MESSAGES, table_path
 from flowlens.sources.topics import FileTopic, as_records
 from flowlens.streaming import scoring, sinks, sources
@@ -139,7 +140,8 @@ def replay_random_flows(spark: SparkSession, data_dir: str, n: int = REPLAY_DRAW
     picked = (payload.join(draws.select(common.FLOW_KEY).distinct(), common.FLOW_KEY,
                            "left_semi").dropDuplicates([common.FLOW_KEY]))
     out = draws.join(picked, common.FLOW_KEY).select(
-        "draw", common.FLOW_KEY, codecs.encode_json(payload.columns).alias("value")).checkpoint()
+        "draw", common.FLOW_KEY, codecs.encode_json(payload.columns).alias("value")
+    ).transform(materialize)
     FileTopic(f"{_run_folder(spark, data_dir, 'replay')}/topic").write(
         as_records(out, common.JSON_TOPIC))
     return out
