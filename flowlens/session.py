@@ -13,6 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
+from flowlens import __version__
+
 WORKSPACE_CONF = "flowlens.workspace"
 
 
@@ -71,8 +73,12 @@ def data_tag(data_dir: str) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder."""
-    return "/".join([workspace(spark), "flowlens", *parts])
+    """A path under the shared work folder, scoped by library version.
+
+    Saved models, stream checkpoints and staged tables of one version are
+    never resumed or reused by another.
+    """
+    return "/".join([workspace(spark), "flowlens", __version__, *parts])
 
 
 def checkpoint_ready(spark: SparkSession) -> bool:
