@@ -40,3 +40,18 @@ def test_score_batch_reads_only_model_columns(spark, data_root):
     df = models.score_batch(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Attack" not in plan and "IPV4_SRC_ADDR" not in plan
+
+
+def test_scorecard_reads_detections_once(spark, data_root):
+    # The one scan happens when the score histogram is materialized; the
+    # report itself only reads that aggregate.
+    df = detections.detector_scorecard(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+    assert len(df.collect()) > 0
+
+
+def test_unpack_reads_topics_once(spark, data_root):
+    df = messages.unpack_messages(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
