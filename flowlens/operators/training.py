@@ -13,6 +13,7 @@ depends on partitioning, and copies of a row always share a fold.
 from __future__ import annotations
 
 import itertools
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -228,11 +229,17 @@ def save_estimator(estimator, path: str) -> None:
 
 
 def load_estimator(path: str):
-    """Load a saved ``Pipeline`` or ``CrossValidator``, whichever the path holds."""
-    try:
+    """Load a saved ``Pipeline`` or ``CrossValidator``, whichever the path holds.
+
+    The kind is read from the saved metadata rather than guessed by trying.
+    """
+    spark = SparkSession.active()
+    saved_class = json.loads(spark.read.text(f"{path}/metadata").first()[0])["class"]
+    if saved_class.endswith("CrossValidator"):
         return CrossValidator.load(path)
-    except Exception:  # the path holds a plain pipeline
+    if saved_class.endswith("Pipeline"):
         return Pipeline.load(path)
+    raise ValueError(f"{path} holds a {saved_class}, not a pipeline or cross-validator")
 
 
 def estimator_columns(estimator) -> tuple[str, list[str]]:

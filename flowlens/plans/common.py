@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowlens.operators import training
 from flowlens.operators.setups import Setup, load_setup
-from flowlens.session import data_tag, work_path
+from flowlens.session import data_tag, is_missing_path, work_path
 from flowlens.sources import schema_docs
 from flowlens.sources.tables import FLOWS, SCHEMA_DOCS, SETUPS, read_table
 
@@ -61,7 +62,9 @@ def saved_model(spark: SparkSession, data_dir: str, setup_id: int) -> PipelineMo
     path = model_path(spark, data_dir, setup_id)
     try:
         return PipelineModel.load(path)
-    except Exception:  # no model saved at this path yet
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return train_and_save(spark, data_dir, setup_id)
 
 

@@ -8,6 +8,7 @@ shared work folder, one per setup and input folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from flowlens.functions.literals import literal_frame
 from flowlens.operators import metrics, sampling, training
 from flowlens.operators.setups import resolve_columns
 from flowlens.plans import common
+from flowlens.session import is_missing_path
 
 ROOT_SETUP = 1          # the deployed decision tree, twelve features
 FOREST_SETUP = 2        # random forest grid, selected by PR area
@@ -150,7 +152,9 @@ def evaluate_cross_validated_model(spark: SparkSession, data_dir: str,
     path = common.model_path(spark, data_dir, setup_id, "best")
     try:
         model = PipelineModel.load(path)
-    except Exception:  # no cross-validated model saved at this path yet
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         train_cross_validated_model(spark, data_dir, setup_id)
         model = PipelineModel.load(path)
     return _evaluate_on_sample(spark, data_dir, model)

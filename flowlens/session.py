@@ -2,7 +2,7 @@
 
 Jobs that save models, stream checkpoints or staged tables write them under
 one shared folder. On a cluster that folder is the one the cluster names in
-``spark.checkpoint.dir`` (or ``flowlens.workspace``); it must be visible to
+``spark.checkpoint.dir`` (or ``spark.flowlens.workspace``); it must be visible to
 every executor, so a machine-local temporary folder is never chosen here.
 """
 
@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
 from flowlens import __version__
 
-WORKSPACE_CONF = "flowlens.workspace"
+WORKSPACE_CONF = "spark.flowlens.workspace"
 
 
 def build_session(app_name: str = "flowlens", master: str | None = None,
@@ -50,7 +51,7 @@ def build_session(app_name: str = "flowlens", master: str | None = None,
 def workspace(spark: SparkSession) -> str:
     """The shared folder for models, checkpoints and staged tables.
 
-    Taken from ``flowlens.workspace`` if set, else from the checkpoint folder
+    Taken from ``spark.flowlens.workspace`` if set, else from the checkpoint folder
     the cluster names. Raises when neither is set, rather than guessing a
     local path.
     """
@@ -63,7 +64,7 @@ def workspace(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir or flowlens.workspace")
+            "no shared work folder: set spark.checkpoint.dir or spark.flowlens.workspace")
     return path.rstrip("/")
 
 
@@ -112,3 +113,10 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def is_missing_path(exc: BaseException) -> bool:
+    """Whether ``exc`` is Spark reporting that a path does not exist."""
+    condition = getattr(exc, "getCondition", None)
+    return isinstance(exc, AnalysisException) and condition is not None \
+        and condition() == "PATH_NOT_FOUND"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from flowlens.functions import codecs
 from flowlens.operators import columns, sampling
 from flowlens.plans import common
-from flowlens.session import materialize
+from flowlens.session import is_missing_path, materialize
 from flowlens.sources.tables import FLOWS, MESSAGES, table_path
 from flowlens.sources.topics import FileTopic, as_records
 from flowlens.streaming import scoring, sinks, sources
@@ -38,7 +39,9 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """A sink folder read back; empty when the stream wrote nothing."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # the stream produced no batch, so the folder was never created
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return spark.createDataFrame([], schema)
 
 
