@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from flowlens.plans import detections, flows, messages, models
 from flowlens.session import build_session
 from flowlens.streaming import jobs as stream_jobs
@@ -26,7 +28,8 @@ def available_jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            gives_table = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
+            if params[:2] == ["spark", "data_dir"] and gives_table:
                 found[name] = fn
     return dict(sorted(found.items()))
 

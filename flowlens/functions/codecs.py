@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -36,6 +37,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
     TimestampType,
+    VariantType,
 )
 
 NULL_MARKER = "\\N"
@@ -95,27 +97,34 @@ def nullable(schema: StructType) -> StructType:
 
 
 def json_wire_schema(schema: StructType) -> StructType:
-    """The schema JSON messages are first read under: timestamp fields as text.
+    """The schema JSON messages are first read under: text and timestamp fields as variants.
 
-    JSON producers write timestamps as text or as epoch milliseconds; reading
-    them as text first lets ``json_timestamp`` type both after the one parse
-    of the message.
+    A variant keeps the JSON type of its value. So a number in a text field
+    can be told from text, and timestamps can come as text or as epoch
+    milliseconds, with one parse of the message.
     """
     return StructType([
-        StructField(f.name, StringType() if isinstance(f.dataType, TimestampType) else f.dataType,
-                    True, f.metadata)
+        StructField(f.name, VariantType() if isinstance(f.dataType, (StringType, TimestampType))
+                    else f.dataType, True, f.metadata)
         for f in schema.fields])
 
 
-def json_timestamp(text: Column) -> Column:
-    """A JSON timestamp value as an instant.
+def json_text(value: Column) -> Column:
+    """A variant's text; null if it holds anything but a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING",
+                  F.try_variant_get(value, "$", "string"))
+
+
+def json_timestamp(value: Column) -> Column:
+    """A variant that holds a timestamp, as an instant.
 
     Integers are epoch milliseconds; text is read by Spark's JSON timestamp
     parser in UTC; anything else is null.
     """
-    parsed = F.from_json(F.to_json(F.struct(text.alias("t"))), "t timestamp",
+    parsed = F.from_json(F.to_json(F.struct(json_text(value).alias("t"))), "t timestamp",
                          {"mode": "PERMISSIVE", "timeZone": UTC})["t"]
-    return (F.when(text.rlike(r"^-?\d+$"), F.timestamp_millis(text.try_cast("bigint")))
+    return (F.when(F.schema_of_variant(value) == "BIGINT",
+                   F.timestamp_millis(F.try_variant_get(value, "$", "bigint")))
             .otherwise(parsed))
 
 
@@ -126,14 +135,24 @@ def decode_csv(text: Column | str, schema: StructType, null_marker: str | None =
 
 
 def decode_json(text: Column | str, schema: StructType) -> Column:
-    """Struct of the declared fields bound to JSON keys by exact name (timestamps as text)."""
+    """Struct of the declared fields bound to JSON keys by exact name, under the wire schema.
+
+    The text is read as the only element of an array. Text that is more or
+    less than one JSON object, such as an object followed by other
+    characters, therefore gives null.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, json_wire_schema(schema), {"mode": "PERMISSIVE", "timeZone": UTC})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(json_wire_schema(schema)),
+                         {"mode": "PERMISSIVE", "timeZone": UTC})
+    return F.element_at(F.transform(F.array(parsed), lambda found: F.when(
+        F.size(found) == 1, found[0])), 1)
 
 
 def typed_json_field(value: Column, dtype) -> Column:
     """A field of a JSON-decoded struct in its declared type."""
-    return json_timestamp(value) if isinstance(dtype, TimestampType) else value
+    if isinstance(dtype, TimestampType):
+        return json_timestamp(value)
+    return json_text(value) if isinstance(dtype, StringType) else value
 
 
 def unpack_csv(df: DataFrame, text: Column | str, schema: StructType, keep: list[str],

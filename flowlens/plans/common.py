@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +72,12 @@ def saved_model(spark: SparkSession, data_dir: str, setup_id: int) -> PipelineMo
 
 def write_report(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
                  partition_by: list[str] | None = None) -> str:
-    """Write a report table (e.g. rejected rows) beside the job's results."""
-    path = artefact_path(spark, data_dir, "reports", name)
-    writer = df.write.mode("overwrite")
+    """Write a report table (e.g. rejected rows) beside the job's results.
+
+    Every run has a folder of its own, so earlier results stay readable.
+    """
+    path = f"{artefact_path(spark, data_dir, 'reports', name)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

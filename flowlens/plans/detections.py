@@ -118,11 +118,9 @@ def attack_category_recall(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("scored"),
                      F.count(F.when(F.col("prediction") == 1.0, 1)).alias("flagged")))
     category = F.lower(F.regexp_replace(F.col("Attack"), r"\s+", ""))
-    # Copies of a flow are identical, so each flow's set holds one category at
-    # most; a hash aggregate, combined map-side, with no sort of all flows.
-    flows = (common.flows(spark, data_dir)
-             .groupBy(F.col(common.FLOW_KEY).alias("flow_id"))
-             .agg(F.try_element_at(F.collect_set(category), F.lit(1)).alias("category")))
+    # Copies of a flow are identical, so one row per flow is left.
+    flows = common.flows(spark, data_dir).select(
+        F.col(common.FLOW_KEY).alias("flow_id"), category.alias("category")).distinct()
     joined = per_flow.join(flows, "flow_id")
     return (joined.groupBy("setup_id", "category")
             .agg(F.sum("scored").cast("bigint").alias("scored"),

@@ -45,9 +45,9 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         return spark.createDataFrame([], schema)
 
 
-def message_topic(data_dir: str) -> FileTopic:
+def message_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """The flow topics' records as the data folder keeps them."""
-    folder, name = sources.split_path(table_path(data_dir, MESSAGES))
+    folder, name = sources.split_path(spark, table_path(data_dir, MESSAGES))
     return FileTopic(folder, glob=name)
 
 
@@ -56,7 +56,7 @@ def _score_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     schema = common.document(spark, data_dir, topic=topic)
     run = _run_folder(spark, data_dir, f"score-{topic}", stable=True)
     results, quarantine = f"{run}/results", f"{run}/quarantine"
-    records = message_topic(data_dir).read_stream(spark)
+    records = message_topic(spark, data_dir).read_stream(spark)
     writer = scoring.score_stream(records, topic, common.TOPIC_FORMATS[topic], schema, model,
                                   results, quarantine, f"{run}/checkpoint")
     sinks.drain(writer)
@@ -83,7 +83,7 @@ def score_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both flow topics from the earliest record, each payload as UTF-8 text."""
     run = _run_folder(spark, data_dir, "read-topic")
-    stream = message_topic(data_dir).read_stream(spark).select(
+    stream = message_topic(spark, data_dir).read_stream(spark).select(
         "topic", "partition", "offset", "timestamp", codecs.payload_text("value").alias("text"))
     sinks.drain(sinks.to_table(stream, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")

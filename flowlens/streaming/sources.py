@@ -8,15 +8,18 @@ from pyspark.sql.types import StructType
 from flowlens.functions import codecs
 
 
-def split_path(path: str) -> tuple[str, str | None]:
+def split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A folder and an optional file-name filter for ``path``.
 
     A file stream reads folders; a single file is read as its folder
-    filtered to that file's name.
+    filtered to that file's name. The file system says which of the two a
+    path is, as table folders may have a suffix as well.
     """
     path = path.rstrip("/")
-    folder, _, name = path.rpartition("/")
-    if "." in name:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
+        folder, _, name = path.rpartition("/")
         return folder or "/", name
     return path, None
 
@@ -24,7 +27,7 @@ def split_path(path: str) -> tuple[str, str | None]:
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files (a folder, or one file) as a stream under ``schema``."""
-    folder, name = split_path(path)
+    folder, name = split_path(spark, path)
     reader = spark.readStream.schema(codecs.nullable(schema))
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -44,6 +47,7 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType,
     reader = (spark.readStream.schema(codecs.nullable(schema))
               .options(**codecs.csv_options(null_marker))
               .option("header", str(header).lower())
+              .option("multiLine", "true")  # quoted fields may hold line breaks
               .option("pathGlobFilter", f"*{suffix}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

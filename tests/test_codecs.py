@@ -175,3 +175,16 @@ def test_encoding_runs_without_python_workers(spark):
     out = df.select(codecs.encode_csv(df.schema), codecs.encode_json(df.columns),
                     F.lit(1))
     assert "PythonUDF" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_json_values_keep_to_their_declared_type(spark):
+    # Payloads made up for this test.
+    schema = StructType.fromDDL("a string, n int, at timestamp")
+    texts = ['{"a":"x","n":1,"at":"2026-05-04T00:00:01Z"}', '{"a":123,"n":"7"}', '{"a":true}',
+             '{"a":"x","n":1},xxxx,xxxx', '[{"a":"x"}]', '{"at":"2026"}', "", None, '{"a":"x"']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, v string")
+    got = {r.id: (r.a, r.n, r.at and r.at.year)
+           for r in codecs.unpack_json(df, "v", schema, ["id"]).collect()}
+    assert got == {0: ("x", 1, 2026), 1: (None, None, None), 2: (None, None, None),
+                   3: (None, None, None), 4: (None, None, None), 5: (None, None, 2026),
+                   6: (None, None, None), 7: (None, None, None), 8: (None, None, None)}

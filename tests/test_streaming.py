@@ -140,3 +140,19 @@ def test_paced_stream_respects_the_cap(spark, scratch):
     query.stop()
     counts = [r.n_rows for r in spark.read.parquet(root).collect()]
     assert max(counts) <= 10 and sum(counts) == 23
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny, scratch):
+    for table in ("netflows", "flow_messages", "schema_docs", "model_setups"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").repartition(3).write.parquet(
+            f"{scratch}/{table}.parquet")
+    for job in (jobs.stream_parquet_files, jobs.read_flow_topic, jobs.limit_stream):
+        assert job(spark, scratch).count() == job(spark, tiny).count() > 0
+
+
+def test_csv_stream_keeps_line_breaks_in_quoted_fields(spark, scratch):
+    rows = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id int, v string")
+    rows.select(codecs.encode_csv(rows.schema)).coalesce(1).write.text(f"{scratch}/csv")
+    stream = sources.stream_csv(spark, f"{scratch}/csv", rows.schema, suffix="")
+    sinks.drain(sinks.to_table(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert multiset(spark.read.parquet(f"{scratch}/out")) == multiset(rows)
