@@ -1,27 +1,45 @@
 """Encode texts piece by piece, with a cache of pieces per Python worker.
 
-Byte-level tokenizers never let a token reach across a space that a visible
-character follows. Texts are cut there, and each distinct piece is encoded
-once; the token ids of whole texts are then put together with numpy.
+Byte-level tokenizers never let a token reach across a space or a line break
+that a visible character follows. Texts are cut there, and each distinct piece
+is encoded once; the token ids of whole texts are then put together with numpy.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import chain, islice
 
 import numpy as np
 
 from flowlens.llm.words import expand
 
-_SPACE_THEN_SPACE = re.compile(r" (?:\s|$)")
+_SPACE_THEN_SPACE = re.compile(r"[ \n](?:\s|$)")
 _PIECE_BREAK = re.compile(r" (?=\S)")
 CACHED_PIECES = 1_000_000
+#: Marks the first piece of a text. A space never begins any other piece.
+_HEAD = "\t"
 
 #: Encodes a list of strings to one list of ids each.
 Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        return number
+
+
+def _cut(text: str) -> list[str]:
+    """The text's pieces, without the space before each; line breaks stay with the piece."""
+    if _SPACE_THEN_SPACE.search(text):
+        return _PIECE_BREAK.split(text)
+    return text.replace("\n", " \n").split(" ")
+
+
 class PieceEncoder:
     """Encodes texts with ``encode`` called on new pieces only.
 
@@ -34,54 +52,41 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._inner: dict[str, int] = {}  # pieces that follow a space
-        self._first: dict[str, int] = {}  # pieces that begin a text
+        self._numbers = _Numbers()
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._used = 0
-        self._start = np.zeros(1 << 14, dtype=np.int64)
-        self._count = np.zeros(1 << 14, dtype=np.int64)
+        self._start = np.zeros(0, dtype=np.int64)
+        self._count = np.zeros(0, dtype=np.int64)
 
-    def _learn(self, pieces: set[str], known: dict[str, int], lead: str) -> None:
-        new = sorted(pieces.difference(known))
+    def _learn(self) -> None:
+        """Encode the pieces that were numbered since the last call."""
+        known = len(self._start)
+        new = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
         if not new:
             return
-        coded = self._encode([lead + piece for piece in new])
+        # The first piece of a text is marked, as it has no space before it.
+        coded = self._encode([piece[1:] if piece[:1] == _HEAD else
+                              piece if piece[:1] == "\n" else " " + piece for piece in new])
         counts = np.fromiter(map(len, coded), dtype=np.int64, count=len(new))
-        base, total = len(self._inner) + len(self._first), int(counts.sum())
+        total = int(counts.sum())
         while self._used + total > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while base + len(new) > len(self._start):
-            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-            self._count = np.concatenate([self._count, np.zeros_like(self._count)])
         self._ids[self._used:self._used + total] = np.fromiter(
-            (i for ids in coded for i in ids), dtype=np.uint32, count=total)
-        self._count[base:base + len(new)] = counts
-        self._start[base:base + len(new)] = self._used + np.cumsum(counts) - counts
+            chain.from_iterable(coded), dtype=np.uint32, count=total)
+        self._start = np.concatenate([self._start, self._used + np.cumsum(counts) - counts])
+        self._count = np.concatenate([self._count, counts])
         self._used += total
-        known.update(zip(new, range(base, base + len(new))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
-        if len(self._inner) + len(self._first) > self._limit:
+        if len(self._numbers) > self._limit:
             self._forget()
-        cut = [_PIECE_BREAK.split(t) if _SPACE_THEN_SPACE.search(t) else t.split(" ")
-               for t in texts]
-        heads = [pieces[0] for pieces in cut]
-        self._learn(set(heads), self._first, "")
-        # A text that begins with a space has an empty head, which has no ids.
-        inner = set()
-        for pieces in cut:
-            inner.update(pieces[1:])
-        self._learn(inner, self._inner, " ")
-        sizes = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
-        index = np.empty(int(sizes.sum()), dtype=np.int64)
-        at, find = 0, self._inner.__getitem__
-        for head, pieces in zip(heads, cut):
-            index[at] = self._first[head]
-            if len(pieces) > 1:
-                index[at + 1:at + len(pieces)] = [find(p) for p in pieces[1:]]
-            at += len(pieces)
+        number = self._numbers.__getitem__
+        found = [np.array([number(piece) for piece in _cut(_HEAD + text)], dtype=np.int64)
+                 for text in texts]
+        self._learn()
+        index = np.concatenate(found)
         counts = self._count[index]
         ids = self._ids[expand(self._start[index], counts)]
-        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([len(f) for f in found])]
         return ids, np.diff(ends, prepend=0)
