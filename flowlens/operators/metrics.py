@@ -32,6 +32,8 @@ from flowlens.session import materialize
 CLASSES = (0, 1)
 PREFIX_BUCKETS = 256
 MAX_BINS = 1000
+#: One row of cut points takes about 2 KB, so this many groups take a few MB.
+MAX_BROADCAST_GROUPS = 4096
 LOG_LOSS_EPS = 1e-15
 
 _GROUP = "_group"
@@ -266,7 +268,10 @@ def loss_metrics(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def score_histogram(scored: DataFrame, by: list[str]) -> DataFrame:
     """Positive and negative row counts per (group, distinct score)."""
-    return _hist_from_fine(fine_histogram(scored, by), by)
+    label = F.col("label")
+    return scored.filter(F.col("score").isNotNull()).groupBy(*by, "score").agg(
+        F.count(F.when(label == 1.0, 1)).alias("pos"),
+        F.count(F.when(label == 0.0, 1)).alias("neg"))
 
 
 def _hist_from_fine(fine: DataFrame, by: list[str]) -> DataFrame:
@@ -278,20 +283,32 @@ def _hist_from_fine(fine: DataFrame, by: list[str]) -> DataFrame:
                 .cast("bigint").alias("neg")))
 
 
+def _join_group_facts(rows: DataFrame, facts: DataFrame, by: list[str]) -> DataFrame:
+    """Give every row the one row of facts of its group.
+
+    Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast, so a group's rows stay
+    spread over their tasks; more groups are joined by shuffling.
+    """
+    facts = materialize(facts)
+    few = facts.count() <= MAX_BROADCAST_GROUPS
+    return rows.join(F.broadcast(facts) if few else facts, by)
+
+
 def cumulative_counts(hist: DataFrame, by: list[str],
                       buckets: int = PREFIX_BUCKETS) -> DataFrame:
     """Curve points from a score histogram.
 
     For each (group, score): ``tp`` and ``fp``, the positives and negatives
-    with a score at or above it, and the group totals ``P`` and ``N``. Ties
-    form one point. Computed as a distributed prefix sum (see module doc).
+    with a score at or above it, and the group totals ``P``, ``N`` and
+    ``n_scores`` (distinct scores). Ties form one point. Computed as a
+    distributed prefix sum (see module doc).
     """
     quantiles = [i / buckets for i in range(1, buckets)]
     stats = hist.groupBy(*by).agg(
         F.percentile_approx("score", F.array(*[F.lit(q) for q in quantiles]), 10000).alias("cuts"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("n_scores"))
     # Bucket 0 holds the highest scores; equal scores always share a bucket.
-    bucketed = hist.join(stats, by).withColumn(
+    bucketed = _join_group_facts(hist, stats, by).withColumn(
         "bucket", F.size(F.filter("cuts", lambda c: c > F.col("score")))).drop("cuts")
     down = Window.partitionBy(*by, "bucket").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -305,7 +322,7 @@ def cumulative_counts(hist: DataFrame, by: list[str],
         F.coalesce(F.sum("b_pos").over(before), F.lit(0)).alias("off_tp"),
         F.coalesce(F.sum("b_neg").over(before), F.lit(0)).alias("off_fp"))
     return placed.join(offsets, [*by, "bucket"]).select(
-        *by, "score", "pos", "neg", "P", "N",
+        *by, "score", "pos", "neg", "P", "N", "n_scores",
         (F.col("off_tp") + F.col("local_tp")).cast("bigint").alias("tp"),
         (F.col("off_fp") + F.col("local_fp")).cast("bigint").alias("fp"))
 
@@ -381,31 +398,20 @@ def binned_areas(scored: DataFrame, by: list[str] | None = None,
     """Approximate ``auc``, ``auc_pr`` and ``n_bins`` from at most ``max_bins`` score bins.
 
     Groups with at most ``max_bins`` distinct scores keep one bin per score
-    (exact). Others cut the score range at approximate row quantiles, so bins
-    hold roughly equal row counts and cuts fall between distinct scores.
-    The bin table is bounded by ``max_bins`` rows per group, so the final
-    ordered pass is cheap; no full sort of the scores is needed.
+    (exact). Others are cut into bins of roughly equal row counts, always
+    between distinct scores. The input is read once, into a histogram.
     """
     scored, keys, synthetic = _keys(scored, by)
-    scored = scored.filter(F.col("score").isNotNull())
-    quantiles = [i / max_bins for i in range(1, max_bins)]
-    hist = score_histogram(scored, keys)
-    stats = (hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_scores"))
-             .join(scored.groupBy(*keys).agg(
-                 F.percentile_approx("score", F.array(*[F.lit(q) for q in quantiles]),
-                                     max(10000, 10 * max_bins)).alias("cuts")), keys))
-    binned = hist.join(stats, keys).withColumn(
-        "bin", F.when(F.col("distinct_scores") <= max_bins, F.col("score"))
-        .otherwise(-F.size(F.filter("cuts", lambda c: c > F.col("score"))).cast("double")))
-    bins = binned.groupBy(*keys, "bin").agg(
-        F.max("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    down = Window.partitionBy(*keys).orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*keys)
-    points = bins.withColumns({
-        "tp": F.sum("pos").over(down), "fp": F.sum("neg").over(down),
-        "P": F.sum("pos").over(total), "N": F.sum("neg").over(total)})
-    out = _areas(points, keys).withColumnRenamed("points", "n_bins")
+    points = cumulative_counts(materialize(score_histogram(scored, keys)), keys)
+    above = F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")
+    bins = points.withColumn(
+        "bin", F.when(F.col("n_scores") <= max_bins, F.col("score"))
+        .otherwise(F.floor(_div(above * max_bins, F.col("P") + F.col("N"))).cast("double")))
+    merged = bins.groupBy(*keys, "bin").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+        F.max("tp").alias("tp"), F.max("fp").alias("fp"),
+        F.first("P").alias("P"), F.first("N").alias("N"))
+    out = _areas(merged, keys).withColumnRenamed("points", "n_bins")
     return _finish(out.select(*keys, "auc", "auc_pr", F.col("n_bins").cast("int")), synthetic)
 
 

@@ -33,6 +33,7 @@ from pyspark.storagelevel import StorageLevel
 
 from flowlens.functions.checks import all_usable, feature_problem
 from flowlens.functions.hashing import hash_fold
+from flowlens.functions.literals import literal_frame
 from flowlens.operators import metrics
 from flowlens.operators.setups import Setup, resolve_columns
 from flowlens.session import materialize
@@ -172,25 +173,21 @@ def fold_metrics(setup: Setup, flows: DataFrame, key: str, folds: int,
         model = pipeline(setup.classifier, label, features, point, setup.max_bins,
                          setup.seed).fit(data.filter(F.col("_fold") != fold))
         held = model.transform(data.filter(F.col("_fold") == fold))
-        return held.select(F.lit(point.max_depth).alias("max_depth"),
-                           F.lit(point.num_trees).cast("int").alias("num_trees"),
-                           F.lit(fold).alias("fold"),
+        return held.select(F.lit(names[task]).alias("_point"),
                            F.col(label).alias("label"), F.col("prediction"),
                            vector_to_array("rawPrediction")[1].alias("score"))
 
     tasks = [(p, f) for p in grid(setup) for f in range(folds)]
+    names = {task: str(i) for i, task in enumerate(tasks)}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             held_out = list(pool.map(fit, tasks))
-        by = ["max_depth", "num_trees", "fold"]
-        scored = metrics.union_all(held_out).withColumn(
-            "_point", F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-"))
-                                          for c in by]))
-        areas = metrics.roc_pr_areas(scored, ["_point"])
-        keys = scored.select("_point", *by).distinct()
-        return (keys.join(areas, "_point")
-                .select(F.col("max_depth").cast("int"), F.col("num_trees").cast("int"),
-                        F.col("fold").cast("int"), F.col(area).alias("metric"))
+        areas = metrics.roc_pr_areas(metrics.union_all(held_out), ["_point"])
+        points = literal_frame(
+            flows.sparkSession, [(names[p, f], p.max_depth, p.num_trees, f) for p, f in tasks],
+            "_point string, max_depth int, num_trees int, fold int")
+        return (points.join(areas, "_point")
+                .select("max_depth", "num_trees", "fold", F.col(area).alias("metric"))
                 .transform(materialize))
     finally:
         data.unpersist()

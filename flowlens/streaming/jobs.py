@@ -139,7 +139,8 @@ def replay_random_flows(spark: SparkSession, data_dir: str, n: int = REPLAY_DRAW
     """
     flows = common.flows(spark, data_dir)
     payload = columns.drop_columns(flows, ["Label", "Attack"])
-    draws = sampling.sample_with_replacement(flows, common.FLOW_KEY, n, common.SAMPLE_SEED)
+    draws = materialize(
+        sampling.sample_with_replacement(flows, common.FLOW_KEY, n, common.SAMPLE_SEED))
     picked = (payload.join(draws.select(common.FLOW_KEY).distinct(), common.FLOW_KEY,
                            "left_semi").dropDuplicates([common.FLOW_KEY]))
     out = draws.join(picked, common.FLOW_KEY).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -55,3 +56,23 @@ def test_unpack_reads_topics_once(spark, data_root):
     df = messages.unpack_messages(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_curves_never_deal_scores_out_by_detector_alone(spark, data_root):
+    # One detector may hold a third of all scores.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        df = detections.area_under_roc(spark, os.path.join(data_root, "sf0.001"))
+        assert len(df.collect()) > 0
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan
+    assert not re.search(r"SortMergeJoin(\(skew=true\))? \[setup_id#\d+\]", plan)
+
+
+def test_binned_areas_read_detections_once(spark, data_root):
+    df = detections.area_under_pr_binned(spark, os.path.join(data_root, "sf0.001"))
+    assert "FileScan" not in df._jdf.queryExecution().executedPlan().toString()

@@ -83,3 +83,13 @@ def test_bucket_offsets_are_global(spark):
     starts = sorted(r.start for r in pos.collect())
     assert starts == list(range(3000))
     assert pos.agg(F.max("start")).first()[0] == 2999
+
+
+def test_draws_keep_the_share_of_a_key_with_many_copies(spark):
+    rows = spark.range(3000).selectExpr("IF(id < 1000, 7, id) AS k")
+    drawn = sampling.sample_with_replacement(rows, "k", 6000, seed=3)
+    again = sampling.sample_with_replacement(rows.repartition(5), "k", 6000, seed=3)
+    got = sorted(map(tuple, drawn.collect()))
+    assert [d for d, _ in got] == list(range(6000))
+    assert got == sorted(map(tuple, again.collect()))
+    assert 0.30 < sum(k == 7 for _, k in got) / 6000 < 0.37
