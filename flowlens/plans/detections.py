@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import metrics
+from flowlens.operators import messages, metrics
 from flowlens.plans import common
-from flowlens.sources.tables import DETECTIONS, read_table
+from flowlens.plans.messages import topic_plans
+from flowlens.sources.tables import DETECTIONS, MESSAGES, read_table
 
 BY = ["setup_id"]
 PREVIEW_ROWS = 20
@@ -145,3 +146,43 @@ def preview_predictions(spark: SparkSession, data_dir: str,
     return (d.select("det_id", "setup_id", "flow_id",
                      F.try_element_at("probability", F.lit(2)).alias("p_attack"), "prediction", "label")
             .orderBy("det_id").limit(n))
+
+
+def _flow_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``(flow_id, source, target)`` per flow: the stored flow, else its first live record."""
+    ends = [F.col(common.FLOW_KEY).alias("flow_id"),
+            F.struct(F.col("IPV4_SRC_ADDR").alias("source"),
+                     F.col("IPV4_DST_ADDR").alias("target")).alias("ends")]
+    stored = F.struct(F.lit("").alias("topic"), F.lit(-1).alias("partition"),
+                      F.lit(-1).cast("bigint").alias("offset"))
+    found = common.flows(spark, data_dir).select(*ends, stored.alias("place"))
+    records = read_table(spark, data_dir, MESSAGES)
+    for topic, fmt, schema in topic_plans(spark, data_dir):
+        decoded = messages.decode_records(records.filter(F.col("topic") == topic), fmt, schema)
+        found = found.unionByName(messages.filter_required(decoded, schema).select(
+            *ends, F.struct("topic", "partition", "offset").alias("place")))
+    return found.groupBy("flow_id").agg(F.min_by("ends", "place").alias("ends")).select(
+        "flow_id", "ends.source", "ends.target")
+
+
+def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source addresses behind the alarms, with the share of their scored flows that was flagged.
+
+    Alarms of all detectors count, on stored and on live flows. Detections
+    are reduced to one row per flow before addresses are joined; those whose
+    flow is unknown share the row with a null address.
+    """
+    alarm = F.when(F.col("prediction") == 1.0, F.col("scored_at"))
+    per_flow = read_table(spark, data_dir, DETECTIONS).groupBy("flow_id").agg(
+        F.min(alarm).alias("first"), F.max(alarm).alias("last"))
+    flagged = F.col("first").isNotNull()
+    return (per_flow.join(_flow_addresses(spark, data_dir), "flow_id", "left")
+            .groupBy(F.col("source").alias("IPV4_SRC_ADDR"))
+            .agg(F.count(F.lit(1)).alias("scored_flows"),
+                 F.count(F.when(flagged, 1)).alias("flagged_flows"),
+                 F.count_distinct(F.when(flagged, F.col("target"))).alias("targets"),
+                 F.min("first").alias("first_alarm"), F.max("last").alias("last_alarm"))
+            .filter("flagged_flows > 0")
+            .select("IPV4_SRC_ADDR", "scored_flows", "flagged_flows",
+                    (F.col("flagged_flows") / F.col("scored_flows")).alias("flagged_share"),
+                    "targets", "first_alarm", "last_alarm"))

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.literals import literal_frame
 from flowlens.operators import metrics, sampling, training
-from flowlens.operators.setups import resolve_columns
+from flowlens.operators.setups import check_setups, resolve_columns
 from flowlens.plans import common
 from flowlens.session import is_missing_path
+from flowlens.sources.tables import SETUPS, read_table
 
 ROOT_SETUP = 1          # the deployed decision tree, twelve features
 FOREST_SETUP = 2        # random forest grid, selected by PR area
@@ -149,15 +150,19 @@ def evaluate_cross_validated_model(spark: SparkSession, data_dir: str,
     cross-validation first when none is saved yet) and returns the same
     ``(metric, class, value)`` report as ``evaluate_saved_model``.
     """
+    return _evaluate_on_sample(spark, data_dir, _best_model(spark, data_dir, setup_id))
+
+
+def _best_model(spark: SparkSession, data_dir: str, setup_id: int) -> PipelineModel:
+    """The saved best model of a cross-validated setup; trained first if there is none yet."""
     path = common.model_path(spark, data_dir, setup_id, "best")
     try:
-        model = PipelineModel.load(path)
+        return PipelineModel.load(path)
     except AnalysisException as exc:
         if not is_missing_path(exc):
             raise
         train_cross_validated_model(spark, data_dir, setup_id)
-        model = PipelineModel.load(path)
-    return _evaluate_on_sample(spark, data_dir, model)
+        return PipelineModel.load(path)
 
 
 def _evaluate_on_sample(spark: SparkSession, data_dir: str, model) -> DataFrame:
@@ -201,7 +206,19 @@ def score_batch(spark: SparkSession, data_dir: str, setup_id: int = ROOT_SETUP)
     Rows with unusable features are written to a report table with a reason.
     Returns ``FLOW_ID, raw_0, raw_1, p_attack, prediction``.
     """
-    model = common.saved_model(spark, data_dir, setup_id)
+    return _score_flows(spark, data_dir, common.saved_model(spark, data_dir, setup_id), setup_id)
+
+
+def score_batch_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved best random forest applied to every flow with usable features.
+
+    Returns the columns of ``score_batch``; the raw scores are the trees' votes.
+    """
+    return _score_flows(spark, data_dir, _best_model(spark, data_dir, FOREST_SETUP), FOREST_SETUP)
+
+
+def _score_flows(spark: SparkSession, data_dir: str, model: PipelineModel,
+                 setup_id: int) -> DataFrame:
     features = training.model_columns(model)["features"]
     flows = common.flows(spark, data_dir)
     common.write_report(spark, data_dir, f"unscorable_flows-setup{setup_id}",
@@ -224,3 +241,55 @@ def feature_importances(spark: SparkSession, data_dir: str,
     """Importance of each feature of the saved model, by real feature name."""
     rows = feature_importance_rows(common.saved_model(spark, data_dir, setup_id))
     return literal_frame(spark, rows, "position int, feature string, importance double")
+
+
+def choose_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every valid setup on the training side and rank them on the held-out side.
+
+    Each setup is saved unfitted, loaded back and fitted; its model is saved.
+    Setups that fail their check are reported with the reason and not
+    trained. The best precision-recall area ranks first.
+    """
+    flows = common.flows(spark, data_dir)
+    setups = read_table(spark, data_dir, SETUPS)
+    train = sampling.sample_complement(flows, common.FLOW_KEY, common.SAMPLE_RATIO,
+                                       common.SAMPLE_SEED)
+    test = sampling.sample_fraction(flows, common.FLOW_KEY, common.SAMPLE_RATIO,
+                                    common.SAMPLE_SEED)
+    checked = check_setups(setups, flows.schema).orderBy("setup_id").collect()
+    fitted, scored = [], []
+    for setup_id in [row["setup_id"] for row in checked if row["ok"]]:
+        setup = common.setup(spark, data_dir, setup_id)
+        label, features = resolve_columns(setup, flows.schema)
+        path = common.artefact_path(spark, data_dir, "setups", f"setup{setup_id}")
+        training.save_estimator(training.setup_estimator(setup, flows.schema), path)
+        model, _ = training.fit_saved_estimator(path, train, common.FLOW_KEY,
+                                                fold_seed=common.SAMPLE_SEED)
+        training.save_model(model, common.model_path(spark, data_dir, setup_id, "candidate"))
+        tree = model.stages[-1]
+        fitted.append((setup_id, training.usable_rows(train, label, features).count(),
+                       tree.getOrDefault("maxDepth"),
+                       tree.getNumTrees if setup.classifier == "random_forest" else None))
+        scored.append(model.transform(training.usable_rows(test, label, features)).select(
+            F.lit(setup_id).alias("setup_id"), F.col(label).alias("label"), "prediction",
+            vector_to_array("rawPrediction")[1].alias("score")))
+    reasons = literal_frame(spark, [(r["setup_id"], r["reason"]) for r in checked],
+                            "setup_id int, reason string")
+    trained = literal_frame(spark, fitted,
+                            "setup_id int, n_train bigint, max_depth int, num_trees int")
+    if scored:
+        rows = metrics.union_all(scored)
+        measured = metrics.accuracy(rows, ["setup_id"]).join(
+            metrics.roc_pr_areas(rows, ["setup_id"]), "setup_id")
+    else:
+        measured = literal_frame(
+            spark, [], "setup_id int, n bigint, accuracy double, auc double, auc_pr double")
+    # One row per setup: a small table.
+    order = Window.orderBy(F.col("auc_pr").desc_nulls_last(), "setup_id")
+    ranked = trained.join(measured, "setup_id", "left").withColumn(
+        "rank", F.row_number().over(order))
+    return reasons.join(ranked, "setup_id", "left").select(
+        "setup_id", "reason", "n_train",
+        F.when(F.col("rank").isNotNull(), F.coalesce("n", F.lit(0))).cast("bigint").alias("n_test"),
+        "max_depth", "num_trees", "accuracy", F.col("auc").alias("area_under_roc"),
+        F.col("auc_pr").alias("area_under_pr"), "rank")
