@@ -9,7 +9,8 @@ shared work folder, one per setup and input folder.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from flowlens.sources.tables import SETUPS, read_table
 ROOT_SETUP = 1          # the deployed decision tree, twelve features
 FOREST_SETUP = 2        # random forest grid, selected by PR area
 BOOSTED_SETUP = 3       # boosted trees grid, selected by ROC area
+CATEGORY_SETUP = 6      # a tree whose label is the attack category
 SMALL_TREE_SETUP = 7    # depth-2 tree on three features
 
 
@@ -293,3 +295,45 @@ def choose_detector(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("rank").isNotNull(), F.coalesce("n", F.lit(0))).cast("bigint").alias("n_test"),
         "max_depth", "num_trees", "accuracy", F.col("auc").alias("area_under_roc"),
         F.col("auc_pr").alias("area_under_pr"), "rank")
+
+
+def classify_attack_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tree that names the attack category and show which ones it confuses.
+
+    Trains on the training side and counts the held-out flows of each pair of
+    true and predicted category, pairs that never occur included. The saved
+    model holds the category names and returns them.
+    """
+    setup = common.setup(spark, data_dir, CATEGORY_SETUP)
+    flows = common.flows(spark, data_dir)
+    stored = {name.lower(): name for name in flows.columns}
+    features = [stored[name.lower()] for name in setup.feature_cols]
+    category = F.lower(F.regexp_replace(F.col(stored[setup.label_col.lower()]), r"\s+", ""))
+    rows = training.usable_rows(flows, None, features).withColumn("category", category).filter(
+        "category <> ''")
+    columns = "category string, predicted string, n bigint, n_category bigint, " \
+              "recall_share double, precision_share double"
+    if rows.isEmpty():
+        return literal_frame(spark, [], columns)
+    indexer = StringIndexer(inputCol="category", outputCol="category_index",
+                            stringOrderType="alphabetAsc").fit(rows)
+    names = list(indexer.labels)
+    tree = training.pipeline(setup.classifier, "category_index", features,
+                             training.grid(setup)[0], setup.max_bins, setup.seed).getStages()
+    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
+    train, test = (side(rows, common.FLOW_KEY, common.SAMPLE_RATIO, common.SAMPLE_SEED)
+                   for side in (sampling.sample_complement, sampling.sample_fraction))
+    model = training.save_model(Pipeline(stages=[indexer, *tree, named]).fit(train),
+                                common.model_path(spark, data_dir, CATEGORY_SETUP, "categories"))
+    counts = model.transform(test).groupBy("category", "predicted").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = literal_frame(spark, [(a, b) for a in names for b in names],
+                          "category string, predicted string")
+    table = pairs.join(counts, ["category", "predicted"], "left").withColumn(
+        "n", F.coalesce("n", F.lit(0)))
+    # One row per pair of categories: a small table.
+    of_category = F.sum("n").over(Window.partitionBy("category"))
+    of_predicted = F.sum("n").over(Window.partitionBy("predicted"))
+    return table.select("category", "predicted", "n", of_category.alias("n_category"),
+                        F.try_divide("n", of_category).alias("recall_share"),
+                        F.try_divide("n", of_predicted).alias("precision_share"))

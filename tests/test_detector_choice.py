@@ -49,3 +49,14 @@ def test_every_setup_is_ranked_or_rejected(spark, tiny):
     assert areas == sorted(areas, reverse=True)
     assert all(r.n_train > r.n_test > 0 for r in trained)
     assert all(r.n_train is None and r["rank"] is None for r in rows if r.reason is not None)
+
+
+def test_category_counts_cover_the_held_out_flows(spark, tiny):
+    rows = models.classify_attack_categories(spark, tiny).collect()
+    names = {r.category for r in rows}
+    assert len(rows) == len(names) ** 2 and {"benign", "dos"} <= names
+    sizes = {r.category: r.n_category for r in rows}
+    for name, size in sizes.items():
+        assert sum(r.n for r in rows if r.category == name) == size
+    # At least as good as always naming the largest category.
+    assert sum(r.n for r in rows if r.category == r.predicted) >= max(sizes.values()) > 0
