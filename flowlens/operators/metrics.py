@@ -17,11 +17,13 @@ Every metric is derived from small aggregates:
   spread over many tasks instead of one. Each curve point's trapezoid only
   needs its own cumulative counts and its own counts, so areas are sums.
 
-Undefined ratios (zero denominators) are null, never errors.
+Undefined ratios (zero denominators) are null, never errors. The class
+metrics take ``classes`` for models that tell more than two classes apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -133,31 +135,47 @@ def _per_class(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.select(*keys, "n", F.inline(cells))
 
 
-def confusion_matrix(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """One row per (group, true label that occurs): ``label, pred_0, pred_1``."""
+def _class_counts(scored: DataFrame, keys: list[str], classes: Sequence[int]) -> DataFrame:
+    """The columns of ``_per_class`` for any classes, from one pass over the rows."""
+    lab, pred = F.col("label"), F.col("prediction")
+
+    def cnt(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    counts = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.struct(F.lit(c).alias("class"), cnt((lab == c) & (pred == c)).alias("c_tp"),
+                 cnt((lab != c) & (pred == c)).alias("c_fp"),
+                 cnt((lab == c) & (pred != c)).alias("c_fn"), cnt(lab == c).alias("support"))
+        for c in classes]).alias("cells"))
+    return counts.select(*keys, "n", F.inline("cells"))
+
+
+def confusion_matrix(scored: DataFrame, by: list[str] | None = None,
+                     classes: Sequence[int] = CLASSES) -> DataFrame:
+    """One row per (group, true label that occurs): ``label`` and ``pred_<class>`` counts."""
     scored, keys, synthetic = _keys(scored, by)
     pred = F.col("prediction")
     out = (scored.groupBy(*keys, F.col("label").cast("int").alias("label"))
-           .agg(F.count(F.when(pred == 0.0, 1)).cast("bigint").alias("pred_0"),
-                F.count(F.when(pred == 1.0, 1)).cast("bigint").alias("pred_1")))
+           .agg(*[F.count(F.when(pred == c, 1)).alias(f"pred_{c}") for c in classes]))
     return _finish(out, synthetic)
 
 
-def confusion_matrix_dense(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+def confusion_matrix_dense(scored: DataFrame, by: list[str] | None = None,
+                           classes: Sequence[int] = CLASSES) -> DataFrame:
     """Square matrix over the classes occurring as true labels, in long form.
 
     One row per (group, label, prediction) with both in that set, zero cells
     included; a class that is only ever predicted gets no row.
     """
     scored, keys, synthetic = _keys(scored, by)
-    counts = confusion_counts(scored, keys)
-    cells = F.array(*[
-        F.struct(F.lit(lab).alias("label"), F.lit(p).alias("prediction"), F.col(c).alias("n"))
-        for lab, p, c in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))])
-    present = {0: F.col("n_neg") > 0, 1: F.col("n_pos") > 0}
-    out = counts.select(*keys, "n_neg", "n_pos", F.inline(cells)).filter(
-        F.when(F.col("label") == 0, present[0]).otherwise(present[1])
-        & F.when(F.col("prediction") == 0, present[0]).otherwise(present[1]))
+    lab, pred = F.col("label"), F.col("prediction")
+    support = {c: F.count(F.when(lab == c, 1)) for c in classes}
+    counts = scored.groupBy(*keys).agg(F.array(*[
+        F.struct(F.lit(a).alias("label"), F.lit(b).alias("prediction"),
+                 F.count(F.when((lab == a) & (pred == b), 1)).alias("n"),
+                 ((support[a] > 0) & (support[b] > 0)).alias("occurs"))
+        for a in classes for b in classes]).alias("cells"))
+    out = counts.select(*keys, F.inline("cells")).filter("occurs")
     return _finish(out.select(*keys, "label", "prediction", "n"), synthetic)
 
 
@@ -182,39 +200,42 @@ def _class_rates(per_class: DataFrame) -> DataFrame:
     })
 
 
-def tpr_by_label(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """``class, n_class, tp, tpr`` per group and class (0 and 1)."""
+def tpr_by_label(scored: DataFrame, by: list[str] | None = None,
+                 classes: Sequence[int] = CLASSES) -> DataFrame:
+    """``class, n_class, tp, tpr`` per group and class."""
     scored, keys, synthetic = _keys(scored, by)
-    pc = _per_class(confusion_counts(scored, keys), keys)
+    pc = _class_counts(scored, keys, classes)
     out = pc.select(*keys, "class", F.col("support").alias("n_class"), F.col("c_tp").alias("tp"),
                     _div(F.col("c_tp"), F.col("support")).alias("tpr"))
     return _finish(out, synthetic)
 
 
-def fpr_by_label(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """``class, n_other, fp, fpr`` per group and class (0 and 1)."""
+def fpr_by_label(scored: DataFrame, by: list[str] | None = None,
+                 classes: Sequence[int] = CLASSES) -> DataFrame:
+    """``class, n_other, fp, fpr`` per group and class."""
     scored, keys, synthetic = _keys(scored, by)
-    pc = _class_rates(_per_class(confusion_counts(scored, keys), keys))
+    pc = _class_rates(_class_counts(scored, keys, classes))
     out = pc.select(*keys, "class", "n_other", F.col("c_fp").alias("fp"), "fpr")
     return _finish(out, synthetic)
 
 
-def class_report(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+def class_report(scored: DataFrame, by: list[str] | None = None,
+                 classes: Sequence[int] = CLASSES) -> DataFrame:
     """Per class: ``tp, fp, fn, precision, recall, f_measure`` (null on a zero denominator)."""
     scored, keys, synthetic = _keys(scored, by)
-    pc = _class_rates(_per_class(confusion_counts(scored, keys), keys))
+    pc = _class_rates(_class_counts(scored, keys, classes))
     out = pc.select(*keys, "class", F.col("c_tp").alias("tp"), F.col("c_fp").alias("fp"),
                     F.col("c_fn").alias("fn"), "precision", "recall", "f_measure")
     return _finish(out, synthetic)
 
 
-def _weighted(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _weighted(per_class: DataFrame, keys: list[str]) -> DataFrame:
     """Support-weighted class metrics, summed over classes occurring as labels.
 
     Per class: precision (0 if never predicted), recall = TPR, FPR (0 when no
     row has another label) and F-measure (0 when precision and recall are 0).
     """
-    pc = _per_class(counts, keys).filter(F.col("support") > 0)
+    pc = per_class.filter(F.col("support") > 0)
     tp, fp, fn = F.col("c_tp"), F.col("c_fp"), F.col("c_fn")
     precision = F.coalesce(_div(tp, tp + fp), F.lit(0.0))
     recall = F.coalesce(_div(tp, tp + fn), F.lit(0.0))
@@ -230,16 +251,18 @@ def _weighted(counts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def weighted_metrics(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+def weighted_metrics(scored: DataFrame, by: list[str] | None = None,
+                     classes: Sequence[int] = CLASSES) -> DataFrame:
     """Support-weighted precision, recall, TPR, FPR and F-measure per group."""
     scored, keys, synthetic = _keys(scored, by)
-    return _finish(_weighted(confusion_counts(scored, keys), keys), synthetic)
+    return _finish(_weighted(_class_counts(scored, keys, classes), keys), synthetic)
 
 
-def weighted_f1(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+def weighted_f1(scored: DataFrame, by: list[str] | None = None,
+                classes: Sequence[int] = CLASSES) -> DataFrame:
     """Support-weighted F1 per group (not the F1 of the attack class alone)."""
     scored, keys, synthetic = _keys(scored, by)
-    out = _weighted(confusion_counts(scored, keys), keys).select(
+    out = _weighted(_class_counts(scored, keys, classes), keys).select(
         *keys, F.col("weighted_f_measure").alias("f1"))
     return _finish(out, synthetic)
 
@@ -429,7 +452,7 @@ def evaluation_report(scored: DataFrame, by: list[str] | None = None) -> DataFra
     scored, keys, synthetic = _keys(scored, by)
     fine = materialize(fine_histogram(scored, keys))
     counts = _counts_from_fine(fine, keys)
-    weighted = _weighted(counts, keys)
+    weighted = _weighted(_per_class(counts, keys), keys)
     areas = _areas(cumulative_counts(_hist_from_fine(fine, keys), keys), keys)
     rates = _class_rates(_per_class(counts, keys)).select(
         *keys, "class", _div(F.col("c_tp"), F.col("support")).alias("tpr"), "fpr")

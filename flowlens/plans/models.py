@@ -8,19 +8,24 @@ shared work folder, one per setup and input folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.checks import all_present
 from flowlens.functions.literals import literal_frame
-from flowlens.operators import metrics, sampling, training
+from flowlens.operators import messages, metrics, sampling, training
 from flowlens.operators.setups import check_setups, resolve_columns
 from flowlens.plans import common
+from flowlens.plans.messages import topic_plans
 from flowlens.session import is_missing_path
-from flowlens.sources.tables import SETUPS, read_table
+from flowlens.sources.schema_docs import required_fields
+from flowlens.sources.tables import MESSAGES, SETUPS, read_table
 
 ROOT_SETUP = 1          # the deployed decision tree, twelve features
 FOREST_SETUP = 2        # random forest grid, selected by PR area
@@ -141,7 +146,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str,
     model = common.saved_model(spark, data_dir, setup_id)
     for position, feature, importance in feature_importance_rows(model):
         print(f"{position:>3} {feature}: {importance:.4f}")
-    return _evaluate_on_sample(spark, data_dir, model)
+    return evaluate_model(model, common.flows(spark, data_dir))
 
 
 def evaluate_cross_validated_model(spark: SparkSession, data_dir: str,
@@ -152,7 +157,7 @@ def evaluate_cross_validated_model(spark: SparkSession, data_dir: str,
     cross-validation first when none is saved yet) and returns the same
     ``(metric, class, value)`` report as ``evaluate_saved_model``.
     """
-    return _evaluate_on_sample(spark, data_dir, _best_model(spark, data_dir, setup_id))
+    return evaluate_model(_best_model(spark, data_dir, setup_id), common.flows(spark, data_dir))
 
 
 def _best_model(spark: SparkSession, data_dir: str, setup_id: int) -> PipelineModel:
@@ -167,17 +172,58 @@ def _best_model(spark: SparkSession, data_dir: str, setup_id: int) -> PipelineMo
         return PipelineModel.load(path)
 
 
-def _evaluate_on_sample(spark: SparkSession, data_dir: str, model) -> DataFrame:
+def evaluate_model(model: PipelineModel, flows: DataFrame, ratio: float = common.SAMPLE_RATIO,
+                   seed: int = common.SAMPLE_SEED, key: str = common.FLOW_KEY) -> DataFrame:
+    """Evaluate any saved tree model on the ``ratio`` hash sample of any labelled flows."""
     cols = training.model_columns(model)
-    flows = common.flows(spark, data_dir)
     label = next(f.name for f in flows.schema.fields
                  if f.name.lower() == cols["label_col"].lower())
-    test = training.usable_rows(
-        sampling.sample_fraction(flows, common.FLOW_KEY, common.SAMPLE_RATIO, common.SAMPLE_SEED),
-        label, cols["features"])
+    test = training.usable_rows(sampling.sample_fraction(flows, key, ratio, seed),
+                                label, cols["features"])
     return _report(model, test, label)
 
 
+def evaluate_on_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the saved decision tree and the saved best forest on live flows.
+
+    Labelled records of both flow topics count, re-sent ones included, if
+    they have every required field and usable features for both models.
+    Each record is decoded once and scored by both. One row per setup.
+    """
+    fitted = {ROOT_SETUP: common.saved_model(spark, data_dir, ROOT_SETUP),
+              FOREST_SETUP: _best_model(spark, data_dir, FOREST_SETUP)}
+    plans = topic_plans(spark, data_dir)
+    decoded = messages.decode_topics(read_table(spark, data_dir, MESSAGES), plans)
+    complete = reduce(Column.__or__, [
+        (F.col("topic") == topic) & all_present(required_fields(schema))
+        for topic, _, schema in plans])
+    features = list(dict.fromkeys(
+        name for model in fitted.values() for name in training.model_columns(model)["features"]))
+    scored = training.usable_rows(decoded.filter(complete), "Label", features)
+    for setup_id, model in fitted.items():
+        cols = training.model_columns(model)
+        scored = model.transform(scored).withColumn(f"_setup{setup_id}", F.struct(
+            F.lit(setup_id).alias("setup_id"), F.col(cols["prediction_col"]).alias("prediction"),
+            vector_to_array(cols["raw_prediction_col"])[1].alias("score"))).drop(
+                *[cols[c] for c in ("features_col", "prediction_col", "probability_col",
+                                    "raw_prediction_col")])
+    rows = scored.select(F.col("Label").alias("label"),
+                         F.inline(F.array(*[f"_setup{setup_id}" for setup_id in fitted])))
+    report = metrics.evaluation_report(rows, ["setup_id"])
+
+    def value(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+    counts = ["tn", "fp", "fn", "tp"]
+    wide = report.groupBy("setup_id").agg(
+        *[value(m).cast("bigint").alias(m) for m in counts],
+        *[value(m).alias(m) for m in ("accuracy", "f1", "area_under_roc", "area_under_pr")])
+    setups = literal_frame(spark, [(setup_id,) for setup_id in fitted], "setup_id int")
+    return setups.join(wide, "setup_id", "left").fillna(0, counts).select(
+        "setup_id", F.expr("tn + fp + fn + tp").alias("n_rows"), F.expr("tp + fn").alias("n_attacks"),
+        *counts, "accuracy", "f1", "area_under_roc", "area_under_pr")
+
+
 def holdout_train_evaluate(spark: SparkSession, data_dir: str,
                            setup_id: int = ROOT_SETUP) -> DataFrame:
     """Train on the hash-split training side, save, evaluate on the held-out 0.2 side."""

@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from flowlens.functions import codecs
 from flowlens.operators import columns, sampling
+from flowlens.operators.messages import FORMATS
 from flowlens.plans import common
 from flowlens.session import is_missing_path, materialize
 from flowlens.sources.tables import FLOWS, MESSAGES, table_path
-from flowlens.sources.topics import FileTopic, as_records
+from flowlens.sources.topics import FileTopic, KafkaTopic, as_records
 from flowlens.streaming import scoring, sinks, sources
 
 PUBLISH_ALL = 0
@@ -108,6 +109,41 @@ def limit_stream(spark: SparkSession, data_dir: str, n: int = STREAM_LIMIT) -> D
     return read_folder(spark, f"{run}/out", codecs.nullable(schema))
 
 
+def publish_files(spark: SparkSession, path: str, schema: StructType, topic: FileTopic | KafkaTopic,
+                  name: str, fmt: str, checkpoint: str, n: int = PUBLISH_ALL) -> None:
+    """Publish Parquet flow files as keyless CSV or JSON messages on the topic ``name``.
+
+    The files are drained in whole micro-batches; a restart from
+    ``checkpoint`` goes on where the last run stopped.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported message format {fmt!r}; expected one of {FORMATS}")
+    stream = sources.limit_stream(sources.stream_parquet(spark, path, schema), n)
+    value = codecs.encode_csv(schema) if fmt == "csv" else codecs.encode_json(schema.names)
+    sinks.drain(topic.write_stream(as_records(stream.select(value.alias("value")), name),
+                                   checkpoint))
+
+
+def replay_and_score_flows(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:
+    """Publish every flow on a topic of its own, then score that topic as a stream.
+
+    Shows the whole detection loop at work: the scores are those that
+    ``score_batch`` gives the stored flows. Records that cannot be scored are
+    quarantined with a reason. Returns ``FLOW_ID, Label, p_attack, prediction``.
+    """
+    run = _run_folder(spark, data_dir, "detection-loop")
+    schema = common.flow_document(spark, data_dir)
+    topic, name = FileTopic(f"{run}/topic"), f"flows.replay.{fmt}"
+    publish_files(spark, table_path(data_dir, FLOWS), schema, topic, name, fmt,
+                  f"{run}/published")
+    sinks.drain(scoring.score_stream(
+        topic.read_stream(spark), name, fmt, schema, common.saved_model(spark, data_dir, 1),
+        f"{run}/results", f"{run}/quarantine", f"{run}/scored", keep=[common.FLOW_KEY, "Label"]))
+    return read_folder(
+        spark, f"{run}/results", "FLOW_ID bigint, Label int, p_attack double, prediction double"
+    ).select(common.FLOW_KEY, "Label", "p_attack", "prediction")
+
+
 def publish_flow_dataset(spark: SparkSession, data_dir: str, n: int = PUBLISH_ALL) -> DataFrame:
     """Publish flow files as CSV messages on the flow topic, then stop.
 
@@ -117,12 +153,9 @@ def publish_flow_dataset(spark: SparkSession, data_dir: str, n: int = PUBLISH_AL
     """
     run = _run_folder(spark, data_dir, "publish")
     schema = common.flow_document(spark, data_dir)
-    stream = sources.limit_stream(
-        sources.stream_parquet(spark, table_path(data_dir, FLOWS), schema), n)
-    records = as_records(stream.select(codecs.encode_csv(schema).alias("value")),
-                         common.CSV_TOPIC)
     topic = FileTopic(f"{run}/topic")
-    sinks.drain(topic.write_stream(records, f"{run}/checkpoint"))
+    publish_files(spark, table_path(data_dir, FLOWS), schema, topic, common.CSV_TOPIC, "csv",
+                  f"{run}/checkpoint", n)
     published = topic.read(spark).select("topic", F.col("value").cast("string").alias("value"))
     key_only = StructType([schema[common.FLOW_KEY]])
     return codecs.unpack_csv(published, "value", key_only, ["topic", "value"],

@@ -9,6 +9,8 @@ The model and the schema are loaded once, before the stream starts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,32 +34,37 @@ def mark_stream(records: DataFrame, topic: str, fmt: str, schema: StructType,
     return messages.mark_records(decoded, {topic: required_fields(schema)}, features)
 
 
-def score_marked(batch: DataFrame, model: PipelineModel, key: str = "FLOW_ID") -> DataFrame:
-    """Scores of the accepted rows of a marked batch: position, key, prediction, p_attack."""
+def score_marked(batch: DataFrame, model: PipelineModel,
+                 keep: Sequence[str] = ("FLOW_ID",)) -> DataFrame:
+    """Scores of a marked batch's accepted rows: position, ``keep``, prediction, p_attack."""
     features = training.model_columns(model)["features"]
     accepted = batch.filter(F.col("outcome") == "accepted").select(
-        *messages.POSITION, key, *features)
+        *messages.POSITION, *dict.fromkeys([*keep, *features]))
     scored = model.transform(accepted)
     s = training.class_scores(scored, model)
-    return scored.select(*messages.POSITION, key, s["prediction"].alias("prediction"),
+    return scored.select(*messages.POSITION, *keep, s["prediction"].alias("prediction"),
                          s["p_attack"].alias("p_attack"))
 
 
 def score_stream(records: DataFrame, topic: str, fmt: str, schema: StructType,
-                 model: PipelineModel, results: str, quarantine: str,
-                 checkpoint: str) -> DataStreamWriter:
+                 model: PipelineModel, results: str, quarantine: str, checkpoint: str,
+                 keep: Sequence[str] = ("FLOW_ID",), preview: int = 0) -> DataStreamWriter:
     """A stream that scores a topic's records and quarantines the rejected ones.
 
     ``results`` and ``quarantine`` are table folders; each micro-batch lands
     in ``<folder>/batch_id=<id>``, replacing an earlier attempt of the same
-    batch, so a restart from ``checkpoint`` adds and loses no row.
+    batch, so a restart from ``checkpoint`` adds and loses no row. ``preview``
+    prints that many scored rows of each micro-batch to the console.
     """
     marked = mark_stream(records, topic, fmt, schema, model)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            sinks.write_batch(score_marked(batch, model), results, batch_id)
+            sinks.write_batch(score_marked(batch, model, keep), results, batch_id)
+            if preview:
+                batch.sparkSession.read.parquet(sinks.batch_folder(results, batch_id)).show(
+                    preview, truncate=False)
             sinks.write_batch(batch.filter(F.col("outcome") == "rejected")
                               .select(*QUARANTINE_COLUMNS), quarantine, batch_id)
         finally:

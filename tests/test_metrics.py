@@ -162,3 +162,33 @@ def test_dense_matrix_leaves_out_predicted_only_class(spark):
     assert cells == {(0, 0): 1}
     matrix = M.confusion_matrix(df).collect()
     assert [(r.label, r.pred_0, r.pred_1) for r in matrix] == [(0, 1, 1)]
+
+
+def test_three_classes_match_spark_evaluator(spark):
+    rng = random.Random(11)
+    rows = [(float(label := rng.choice([0, 1, 1, 2])), float(rng.choice([label, label, 0, 1, 2])))
+            for _ in range(500)]
+    scored = spark.createDataFrame(rows, "label double, prediction double")
+    classes = (0, 1, 2)
+
+    def spark_value(name, label=0.0):
+        return MulticlassClassificationEvaluator(
+            metricName=name, metricLabel=label).evaluate(scored)
+
+    weighted = one(M.weighted_metrics(scored, classes=classes))
+    assert weighted.weighted_precision == pytest.approx(spark_value("weightedPrecision"))
+    assert weighted.weighted_recall == pytest.approx(spark_value("weightedRecall"))
+    assert weighted.weighted_fpr == pytest.approx(spark_value("weightedFalsePositiveRate"))
+    assert one(M.weighted_f1(scored, classes=classes)).f1 == pytest.approx(spark_value("f1"))
+    report = {r["class"]: r for r in M.class_report(scored, classes=classes).collect()}
+    tpr = {r["class"]: r.tpr for r in M.tpr_by_label(scored, classes=classes).collect()}
+    fpr = {r["class"]: r.fpr for r in M.fpr_by_label(scored, classes=classes).collect()}
+    for c in classes:
+        assert report[c].precision == pytest.approx(spark_value("precisionByLabel", float(c)))
+        assert tpr[c] == pytest.approx(spark_value("truePositiveRateByLabel", float(c)))
+        assert fpr[c] == pytest.approx(spark_value("falsePositiveRateByLabel", float(c)))
+    cells = {(a, b): rows.count((float(a), float(b))) for a in classes for b in classes}
+    dense = M.confusion_matrix_dense(scored, classes=classes).collect()
+    assert {(r.label, r.prediction): r.n for r in dense} == cells
+    wide = M.confusion_matrix(scored, classes=classes).collect()
+    assert {(r.label, c): r[f"pred_{c}"] for r in wide for c in classes} == cells
