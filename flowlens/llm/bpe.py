@@ -27,7 +27,9 @@ from flowlens.llm.workers import map_batches
 #: The split pattern that goes with the vocabulary files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
+#: Pairs whose merges a worker remembers between batches; the byte pairs always stay.
+KNOWN_PAIRS = 250_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -44,11 +46,14 @@ class MergeReplay:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._bytes = [ranks[bytes([b])] for b in range(256)]
         self._split = regex.compile(pattern).findall
-        self._pairs = {(a, b): ranks.get(self.tokens[a] + self.tokens[b])
-                       for a in self._bytes for b in self._bytes}
+        self._pairs = self._byte_pairs()
         self._first = np.array([-1 if (rank := self._pairs[a, b]) is None else rank
                                 for a in self._bytes for b in self._bytes])
 
+    def _byte_pairs(self) -> dict[tuple[int, int], int | None]:
+        return {(a, b): self.ranks.get(self.tokens[a] + self.tokens[b])
+                for a in self._bytes for b in self._bytes}
+
     def _rank(self, left: int, right: int) -> int | None:
         """The token that two neighbours merge into, which is also the merge's rank."""
         pair = (left, right)
@@ -58,6 +63,8 @@ class MergeReplay:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; every match of the split pattern is encoded on its own."""
+        if len(self._pairs) > KNOWN_PAIRS:
+            self._pairs = self._byte_pairs()
         cut = [self._split(text) for text in texts]
         words = {word: i for i, word in enumerate(dict.fromkeys(w for c in cut for w in c))}
         coded = self._replay([word.encode() for word in words])
@@ -117,20 +124,25 @@ class MergeReplay:
         return out
 
 
-_workers: dict[str, tuple[PieceEncoder, np.ndarray]] = {}
+_encoders: dict[str, PieceEncoder] = {}
 
 
-def _vocabulary(data: bytes) -> tuple[PieceEncoder, np.ndarray]:
-    """The encoder and the tokens by id; made once per Python worker and vocabulary."""
+def _encoder(data: bytes) -> PieceEncoder:
+    """The encoder for a vocabulary file; made once per Python worker and vocabulary."""
     key = hashlib.sha256(data).hexdigest()
-    if key not in _workers:
-        replay = MergeReplay(read_ranks(data))
-        tokens = np.empty(max(replay.tokens) + 1, dtype=object)
-        tokens[:] = b""
-        for rank, token in replay.tokens.items():
-            tokens[rank] = token
-        _workers[key] = PieceEncoder(replay.encode), tokens
-    return _workers[key]
+    if key not in _encoders:
+        _encoders[key] = PieceEncoder(MergeReplay(read_ranks(data)).encode)
+    return _encoders[key]
+
+
+def _tokens(data: bytes) -> np.ndarray:
+    """The tokens of a vocabulary file by id."""
+    ranks = read_ranks(data)
+    tokens = np.empty(max(ranks.values()) + 1, dtype=object)
+    tokens[:] = b""
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def text_groups(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
@@ -177,7 +189,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None,
     ranks = _broadcast_file(docs, vocabulary or default_vocabulary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _vocabulary(ranks.value)
+        encoder = _encoder(ranks.value)
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
                 ids, counts = encoder.encode(texts)
@@ -198,7 +210,7 @@ def decode_documents(coded: DataFrame, vocabulary: str | None = None) -> DataFra
     place = names.index("token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tokens = _vocabulary(ranks.value)
+        tokens = _tokens(ranks.value)
         for batch in batches:
             texts = [b"".join(tokens[np.frombuffer(ids.as_py() or b"", dtype="<u4")])
                      for ids in batch.column(place)]

@@ -17,7 +17,10 @@ from flowlens.llm.words import expand
 
 _SPACE_THEN_SPACE = re.compile(r"[ \n](?:\s|$)")
 _PIECE_BREAK = re.compile(r" (?=\S)")
-CACHED_PIECES = 1_000_000
+#: A worker's cache takes about 500 bytes a piece.
+CACHED_PIECES = 250_000
+#: New pieces are encoded so many at a time, which bounds the memory of that step.
+ENCODED_AT_ONCE = 50_000
 #: Marks the first piece of a text. A space never begins any other piece.
 _HEAD = "\t"
 
@@ -62,8 +65,10 @@ class PieceEncoder:
         """Encode the pieces that were numbered since the last call."""
         known = len(self._start)
         new = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
-        if not new:
-            return
+        for first in range(0, len(new), ENCODED_AT_ONCE):
+            self._add(new[first:first + ENCODED_AT_ONCE])
+
+    def _add(self, new: list[str]) -> None:
         # The first piece of a text is marked, as it has no space before it.
         coded = self._encode([piece[1:] if piece[:1] == _HEAD else
                               piece if piece[:1] == "\n" else " " + piece for piece in new])
