@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import words as W
 from flowlens.llm.graph import connected_components
+from flowlens.llm.passages import keyed
 from flowlens.llm.workers import map_batches
 from flowlens.session import materialize
 
@@ -65,17 +66,20 @@ def _set_keys(doc: np.ndarray, grams: np.ndarray, n: int) -> tuple[np.ndarray, n
 
 
 def shingle_counts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Each document's number of distinct shingles and the key of its set (``id``, ``size``, ``key``)."""
+    """Each document's number of distinct shingles and the key of its set.
+
+    Columns ``id``, ``text_key`` (a hash of the text), ``size`` and ``key``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in W.slices(W.text_column(batch), fold_case=True):
                 size, key = _set_keys(*_shingle_sets(words), len(words.rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(int(words.rows[0]), len(size)), pa.array(size),
-                     pa.array(key)], names=["id", "size", "key"])
+                    [*(batch.column(c).slice(int(words.rows[0]), len(size)) for c in (0, 1)),
+                     pa.array(size), pa.array(key)], names=["id", "text_key", "size", "key"])
 
-    return map_batches(docs.select(F.col(id_column).cast("bigint").alias("id"), F.col("text")),
-                       count, "id bigint, size bigint, key bigint")
+    return map_batches(keyed(docs, id_column), count,
+                       "id bigint, text_key bigint, size bigint, key bigint")
 
 
 def _packed(bucket: np.ndarray, key: np.ndarray, size: np.ndarray,
@@ -250,6 +254,17 @@ def _family_links(sets: DataFrame) -> DataFrame:
     return members.groupBy("root", "pair").applyInArrow(link, "a bigint, b bigint")
 
 
+def _with_roots(docs: DataFrame, id_column: str, buckets: int | None = None) -> DataFrame:
+    """The counted documents with the ``root`` that all sets of their group share."""
+    spark = docs.sparkSession
+    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets = materialize(_shared_sets(docs, buckets))
+    groups = connected_components(_family_links(sets))
+    counted = materialize(shingle_counts(docs, id_column))
+    return counted.join(groups, F.col("key") == F.col("node"), "left").withColumn(
+        "root", F.coalesce("root", "key"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
                           buckets: int | None = None) -> DataFrame:
     """Each document's number of shingles and the smallest id linked to it, directly or not.
@@ -261,13 +276,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
     their group, if there is one. ``buckets`` (two per shuffle partition by
     default) sets how finely the inverted lists are spread.
     """
-    spark = docs.sparkSession
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = materialize(_shared_sets(docs, buckets))
-    groups = connected_components(_family_links(sets))
-    counted = materialize(shingle_counts(docs, id_column))
-    named = counted.join(groups, F.col("key") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "key"))
+    named = _with_roots(docs, id_column, buckets)
     lowest = named.where("size > 0").groupBy(F.col("root").alias("r")).agg(
         F.min("id").alias("lowest"))
     return named.join(lowest, (F.col("root") == F.col("r")) & (F.col("size") > 0), "left").select(
@@ -276,12 +285,27 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
 
 
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents with their own columns, one of each near-duplicate group.
+    """The documents with their own columns, one row of each near-duplicate group.
 
-    The one with the smallest id stays, of equal ids one row; documents
-    without words and groups without any id stay as they are.
+    The row with the smallest id stays; rows without an id come last. Of
+    different texts with that id, the one with the smallest hash stays, and of
+    rows equal in both, the smallest as JSON. Documents without words are in
+    no group and all stay.
     """
-    gone = near_duplicate_groups(docs, id_column).where(
-        F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("g_id")).distinct()
-    kept = docs.join(gone, docs[id_column] == F.col("g_id"), "left_anti")
-    return kept
+    named = _with_roots(docs, id_column).where("size > 0")
+    first = named.groupBy(F.col("root").alias("r")).agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first"))
+    gone = ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")))
+    marked = materialize(named.join(first, F.col("root") == F.col("r")).groupBy(
+        F.col("id").alias("m_id"), F.col("text_key").alias("m_key"), gone.alias("m_gone")).agg(
+        F.count("*").alias("m_times")).where("m_gone OR m_times > 1"))
+    same = docs[id_column].cast("bigint").eqNullSafe(F.col("m_id")) & (
+        F.xxhash64(docs["text"]) == F.col("m_key"))
+    kept = docs.join(marked, same, "left_anti")
+    repeated = marked.where("NOT m_gone")
+    if repeated.isEmpty():  # saves reading the texts once more
+        return kept
+    one = docs.join(repeated, same, "left_semi").select(F.struct("*").alias("document")).groupBy(
+        F.col(f"document.{id_column}"), F.xxhash64("document.text")).agg(
+        F.min_by("document", F.to_json("document")).alias("document"))
+    return kept.unionByName(one.select("document.*"))

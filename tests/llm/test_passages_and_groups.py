@@ -98,6 +98,29 @@ def test_groups_equal_brute_force(table):
     assert got == sorted(components(rows), key=repr)
 
 
+def test_one_row_of_each_group_stays(table):
+    rows = [(r.doc_id, r.text) for r in table.collect()]
+    sets = components([(i, text) for i, (_, text) in enumerate(rows)])
+    groups = {}
+    for (doc_id, _), (place, size, group) in zip(rows, sets):
+        groups.setdefault(group if size else ("no words", place), []).append(doc_id)
+    expect = [min(ids, key=lambda i: (i is None, i or 0)) for ids in groups.values()]
+    out = similar.one_of_each_group(table)
+    assert out.columns == table.columns
+    assert sorted((r.doc_id for r in out.collect()), key=repr) == sorted(expect, key=repr)
+
+
+def test_repeated_and_missing_ids_leave_one_row_of_each_group(spark):
+    # Texts made up for the test; "loads" tells equal documents apart.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(3, a, 1), (3, a, 2), (5, a, 1), (5, b, 1), (None, b, 1), (None, c, 2), (None, c, 1),
+            (8, d, 1), (8, d, 1), (9, "", 1), (9, "", 1)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, loads int").repartition(4)
+    got = sorted(map(tuple, similar.one_of_each_group(table).collect()), key=repr)
+    assert got == sorted([(3, a, 1), (5, b, 1), (None, c, 1), (8, d, 1), (9, "", 1), (9, "", 1)],
+                         key=repr)
+
+
 def test_empty_tables(no_documents):
     assert substrings.remove_repeats(no_documents).count() == 0
     assert suffixes.repeated_passages(no_documents).count() == 0
