@@ -5,7 +5,8 @@ hashes; a match of document word ``d`` with template word ``t`` votes for the
 diagonal ``d - t``. A phrase stands exactly where all its k-grams vote for one
 diagonal. A notice may have words added or missing, which moves the diagonal a
 little: neighbouring diagonals are merged, and the merged span counts if it
-holds enough of the notice.
+holds enough of the notice. The words that tell a notice from those of other
+licences, such as its version, must stand there word for word.
 """
 
 from __future__ import annotations
@@ -28,20 +29,23 @@ PHRASES = [
     ("cc by", "cc-by"),
     ("mit license", "mit"),
 ]
-#: Openings of standard licence notices, with their labels.
+#: Openings of standard licence notices, with their labels and the words that must not differ.
 NOTICES = [
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3.0"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache license version 2 0"),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3.0",
+     "gnu general public license version 3"),
     ("this program is free software you can redistribute it and or modify it under the terms of "
-     "the gnu general public license as published by the free software foundation", "gpl"),
+     "the gnu general public license as published by the free software foundation", "gpl",
+     "gnu general public license"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software "
-     "and associated documentation files", "mit"),
+     "and associated documentation files", "mit", ""),
     ("redistribution and use in source and binary forms with or without modification are "
-     "permitted provided that the following conditions are met", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
+     "permitted provided that the following conditions are met", "bsd", ""),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl",
+     "mozilla public license"),
+    ("licensed under cc by nc 4 0", "cc-by-nc-4.0", "cc by nc 4 0"),
     ("this work is licensed under a creative commons attribution 4 0 international license",
-     "cc-by-4.0"),
+     "cc-by-4.0", "creative commons attribution 4 0"),
 ]
 PHRASE_GRAM = 2
 NOTICE_GRAM = 3
@@ -57,16 +61,35 @@ class Template:
     label: str
     gram: int
     exact: bool
+    #: Part of the text, of ``gram`` words or more, that must stand word for word.
+    deciding: str = ""
 
 
 TEMPLATES = tuple([Template(text, label, PHRASE_GRAM, True) for text, label in PHRASES]
-                  + [Template(text, label, NOTICE_GRAM, False) for text, label in NOTICES])
+                  + [Template(text, label, NOTICE_GRAM, False, deciding)
+                     for text, label, deciding in NOTICES])
 
 
 def _word_table(texts: list[str]) -> Iterator[W.Words]:
     return W.slices(pa.array(texts, pa.large_string()), W.PUNCTUATION, fold_case=True)
 
 
+def _gram_hashes(text: str, gram: int) -> list[int]:
+    return [int(g) for words in _word_table([text]) for g in words.grams(gram)[1]]
+
+
+def deciding_places(template: Template) -> list[int]:
+    """The template words at which the k-grams of its deciding words start."""
+    if not template.deciding:
+        return []
+    every, part = (_gram_hashes(t, template.gram) for t in (template.text, template.deciding))
+    for i in range(len(every) - len(part) + 1):
+        if part and every[i:i + len(part)] == part:
+            return list(range(i, i + len(part)))
+    raise ValueError(f"{template.deciding!r} is no part of {template.gram} words or more of "
+                     f"{template.text!r}")
+
+
 def template_table(like: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
     """One row per template k-gram: its hash, template number and word position."""
     rows = []
@@ -126,15 +149,19 @@ def license_places(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         F.collect_set("t_word").alias("held"), F.min("word").alias("first_word"))
     exact = diagonals.where("exact AND size(held) = t_grams").select(
         "id", "text_key", "template", "exact", "first_word", F.lit(1.0).alias("share"))
+    deciding = F.element_at(F.array(*[
+        F.array(*map(F.lit, deciding_places(t))).cast("array<int>") for t in templates]),
+        F.col("template") + 1)
     line = Window.partitionBy("id", "text_key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(line) > DIAGONAL_GAP
     merged = diagonals.where("NOT exact").withColumn(
+        "decided", F.size(F.array_except(deciding, "held")) == 0).withColumn(
         "new", F.when(apart, 1).otherwise(0)).withColumn("span", F.sum("new").over(line)).groupBy(
         "id", "text_key", "template", "exact", "t_grams", "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("found"),
-        F.min("first_word").alias("first_word"))
+        F.max("decided").alias("decided"), F.min("first_word").alias("first_word"))
     share = F.col("found") / F.col("t_grams")
-    return exact.unionByName(merged.where(share >= NOTICE_SHARE).select(
+    return exact.unionByName(merged.where("decided").where(share >= NOTICE_SHARE).select(
         "id", "text_key", "template", "exact", "first_word", share.alias("share")))
 
 
