@@ -17,10 +17,11 @@ similarity of 0.75 or more. The search narrows down in exact steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm import words as W
@@ -108,6 +109,31 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate(part) if part else np.zeros(0, np.int64) for part in parts]
 
 
+def _is_file_scan(docs: DataFrame) -> bool:
+    """Whether rows come straight from files, at most filtered and projected."""
+    plan = docs._jdf.queryExecution().optimizedPlan()
+    if not plan.deterministic():
+        return False
+    while plan.getClass().getSimpleName() in ("Project", "Filter"):
+        plan = plan.children().head()
+    return (plan.getClass().getSimpleName() == "LogicalRelation"
+            and plan.relation().getClass().getSimpleName() == "HadoopFsRelation")
+
+
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files alike in all readings, even if executors come or go between them."""
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def _postings(docs: DataFrame, buckets: int, shared: bool) -> DataFrame:
     """Postings of all sets, in two kinds.
 
@@ -115,6 +141,7 @@ def _postings(docs: DataFrame, buckets: int, shared: bool) -> DataFrame:
     with ``shared`` their postings go straight to their documents' buckets.
     Without it the others go to the shingles' buckets, and of the shared ones
     a single posting per slice, so that frequent shingles stay small there.
+    Both readings must cut ``docs`` into the same slices.
     """
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +170,11 @@ def _postings(docs: DataFrame, buckets: int, shared: bool) -> DataFrame:
 
 
 def _shared_sets(docs: DataFrame, buckets: int) -> DataFrame:
-    """The sets that can have a partner: key, size and their shared shingles in hash order."""
+    """The sets that can have a partner: key, size and their shared shingles in hash order.
+
+    Computed once. The texts are read twice; unless they come straight from
+    files, they are kept first, as a shuffle may deal them out anew.
+    """
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, size, gram = _unpacked(batches)
         if not len(key):
@@ -175,10 +206,14 @@ def _shared_sets(docs: DataFrame, buckets: int) -> DataFrame:
                  pa.array([gram[heads[i]:heads[i] + counts[i]].view(np.int64)])],
                 names=["key", "size", "grams"])
 
+    docs = docs.select("text")
+    if not _is_file_scan(docs):
+        docs = materialize(docs)
     lists = _postings(docs, buckets, shared=False).repartition(buckets, "bucket")
     found = map_batches(lists, share, _PACKED).unionByName(_postings(docs, buckets, shared=True))
-    return map_batches(found.repartition(buckets, "bucket"), gather,
-                       "key bigint, size bigint, grams array<bigint>")
+    with _steady_splits(docs.sparkSession):
+        return materialize(map_batches(found.repartition(buckets, "bucket"), gather,
+                                       "key bigint, size bigint, grams array<bigint>"))
 
 
 def search_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -258,8 +293,7 @@ def _with_roots(docs: DataFrame, id_column: str, buckets: int | None = None) ->
     """The counted documents with the ``root`` that all sets of their group share."""
     spark = docs.sparkSession
     buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = materialize(_shared_sets(docs, buckets))
-    groups = connected_components(_family_links(sets))
+    groups = connected_components(_family_links(_shared_sets(docs, buckets)))
     counted = materialize(shingle_counts(docs, id_column))
     return counted.join(groups, F.col("key") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "key"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 
 from flowlens.llm import similar, substrings, suffixes
@@ -98,6 +99,33 @@ def test_groups_equal_brute_force(table):
     assert got == sorted(components(rows), key=repr)
 
 
+def test_groups_do_not_depend_on_how_a_reading_deals_the_rows(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    texts, folder = [text, text + " end"], str(tmp_path)
+
+    def deal(batches):
+        """Both texts in the first partition at first, one in each when read again."""
+        for batch in batches:
+            for part in batch.column(0).to_pylist():
+                seen = os.path.join(folder, str(part))
+                held = [part] if os.path.exists(seen) else [[0, 1], []][part]
+                open(seen, "w").close()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held, pa.int64()), pa.array([texts[i] for i in held], pa.string())],
+                    names=["doc_id", "text"])
+
+    table = spark.range(0, 2, 1, 2).mapInArrow(deal, "doc_id bigint, text string")
+    got = similar.near_duplicate_groups(table).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(0, 0), (1, 0)]
+
+
+def test_only_files_are_read_twice(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    assert similar._is_file_scan(docs.where("doc_id > 3").select("text"))
+    for other in (docs.repartition(3), docs.where("rand() < 0.5"), docs.distinct()):
+        assert not similar._is_file_scan(other.select("text"))
+
+
 def test_one_row_of_each_group_stays(table):
     rows = [(r.doc_id, r.text) for r in table.collect()]
     sets = components([(i, text) for i, (_, text) in enumerate(rows)])
