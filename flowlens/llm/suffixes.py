@@ -1,10 +1,10 @@
-"""Find repeated passages with a sparse suffix array.
+"""Find repeated passages by sorting hashed runs of word windows.
 
-Only suffixes at content-selected positions are kept: where the smallest k-mer
-of the surrounding words changes. They are sorted over the whole cluster and
-compared with their neighbours. A suffix whose neighbourhood differs from the
-others at the same k-mer is then extended to the left and right, window by
-window, by the same sort and comparison.
+Neighbouring windows around one anchor form a run, known by hashes of its
+anchor and its words. Runs are sorted over the whole cluster and compared with
+their neighbours for equal hashes. Where runs around an anchor differ, their
+windows are listed one by one and found by the same sort and comparison. The
+rows sorted are small and of one size, however long the texts are.
 """
 
 from __future__ import annotations
