@@ -1,11 +1,9 @@
-"""Remove passages that repeat earlier documents, by de Bruijn compaction.
-
-The 50-word windows of all documents are the edges of a de Bruijn graph over
-49-word nodes. Stretches of edges without a branch are compacted into paths:
-the runs of windows around one anchor, each known by its anchor, a hash of all
-its words and its source coordinates. A path that an earlier document holds as
-a whole repeats as a whole. Only where paths around an anchor differ does the
-graph branch; there they are opened into single edges again.
+"""Remove passages that repeat earlier documents, by grouping runs of word windows.
+
+The 50-word windows of each document are cut into runs around one anchor, the
+smallest k-mer they share. Each run is known by hashes of its anchor and its
+words. A run that an earlier document holds as a whole repeats as a whole. Only
+where runs around an anchor differ are they opened into single windows.
 """
 
 from __future__ import annotations
@@ -33,11 +31,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Spans may overlap; together they cover exactly the words of all windows
     that start in a document with a smaller id as well.
     """
-    paths = materialize(_with_first(materialize(shared_runs(docs))))
-    whole = paths.where(later()).select(
+    runs = materialize(_with_first(materialize(shared_runs(docs))))
+    whole = runs.where(later()).select(
         "id", "text_key", "start", (F.col("windows") + (WINDOW - 1)).alias("n"), "first_id")
-    edges = materialize(single_windows(docs, paths.where(~later() & F.col("branching"))))
-    single = _with_first(edges).where(later()).select(
+    windows = materialize(single_windows(docs, runs.where(~later() & F.col("branching"))))
+    single = _with_first(windows).where(later()).select(
         "id", "text_key", "start", F.lit(WINDOW).alias("n"), "first_id")
     return whole.unionByName(single)
 
