@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import (bpe, fingerprints, licenses, mixing, quality, records, sharding, similar,
-                          substrings, suffixes)
+from flowlens.llm import (bpe, fingerprints, importance, licenses, mixing, periods, quality, records,
+                          sharding, similar, substrings, suffixes, vectors)
 from flowlens.session import work_path
 from flowlens.sources.tables import read_table
 
@@ -101,3 +101,28 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.resemblance(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Count and hash each document's periodic runs and describe the strongest one."""
+    found = periods.collapse_runs(docs).withColumn("best", periods.strongest_run(F.col("runs")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    period = -F.col("best.shorter")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.before")).alias("start"),
+        "best.length", period.alias("period"),
+        F.expr("1000 * best.length div -best.shorter").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return vectors.nearest_by_product(rows, rows.where("vec_id % 100 = 0")).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts and draw a quarter of them."""
+    return importance.resample(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
