@@ -23,6 +23,8 @@ ignored and timestamps are read as UTC. JSON binds fields by exact name.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -137,15 +139,19 @@ def decode_csv(text: Column | str, schema: StructType, null_marker: str | None =
 def decode_json(text: Column | str, schema: StructType) -> Column:
     """Struct of the declared fields bound to JSON keys by exact name, under the wire schema.
 
-    The text is read as the only element of an array. Text that is more or
-    less than one JSON object, such as an object followed by other
-    characters, therefore gives null.
+    The text is read as an element of an array that ends with a mark: an object
+    with a hash of the text. The parser stops where the array ends, so only text
+    that is one JSON object is followed by its mark; any other text, such as an
+    object with more characters after it, gives null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(json_wire_schema(schema)),
-                         {"mode": "PERMISSIVE", "timeZone": UTC})
+    mark = next(name for name in map("_end{}".format, itertools.count()) if name not in schema.names)
+    wire = json_wire_schema(schema).add(mark, "string")
+    seal = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{mark}":"'), seal, F.lit('"}]')),
+                         ArrayType(wire), {"mode": "PERMISSIVE", "timeZone": UTC})
     return F.element_at(F.transform(F.array(parsed), lambda found: F.when(
-        F.size(found) == 1, found[0])), 1)
+        (F.size(found) == 2) & (found[1][mark] == seal), found[0].dropFields(mark))), 1)
 
 
 def typed_json_field(value: Column, dtype) -> Column:

@@ -188,3 +188,16 @@ def test_json_values_keep_to_their_declared_type(spark):
     assert got == {0: ("x", 1, 2026), 1: (None, None, None), 2: (None, None, None),
                    3: (None, None, None), 4: (None, None, None), 5: (None, None, 2026),
                    6: (None, None, None), 7: (None, None, None), 8: (None, None, None)}
+
+
+def test_json_text_must_be_one_object(spark):
+    """Made-up payloads: only the first two are a single JSON object."""
+    good = ['{"a":1,"b":"x"}', ' \n{"a":1,"b":"x"}\t ']
+    bad = ['{"a":1,"b":"x"}] junk', '{"a":1,"b":"x"}]', '{"a":1} {"a":2}', '{"a":1},{"a":2}',
+           '{"a":1},{"_end0":"0"}] junk', '[{"a":1}]', '{"a":1', '{"a":1}}', "1", "null", "", None,
+           '{"a":1},', ',{"a":1}', '{"a":1}],[']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "id int, v string")
+    schema = StructType.fromDDL("a int, b string, _end0 string")
+    got = {r.id: (r.a, r.b, r._end0) for r in codecs.unpack_json(df, "v", schema, ["id"]).collect()}
+    for i in range(len(good + bad)):
+        assert got[i] == ((1, "x", None) if i < len(good) else (None, None, None)), (good + bad)[i]
