@@ -2,9 +2,9 @@
 
 Jobs run their streams with ``availableNow`` (drain what is there, then
 stop) and return the final result read back from the sink. Checkpoints and
-sink folders live under the shared work folder; the scoring streams keep a
-stable checkpoint per input folder, so running them again resumes instead
-of rescoring.
+sink folders live under the shared work folder. The scoring streams keep a
+checkpoint per topic and model: running them again scores only new records,
+while replaced files or a retrained model are scored from the start.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from flowlens.functions import codecs
 from flowlens.operators import columns, sampling
 from flowlens.operators.messages import FORMATS
 from flowlens.plans import common
+from flowlens.plans.messages import topic_plans
 from flowlens.session import is_missing_path, materialize
 from flowlens.sources.tables import FLOWS, MESSAGES, table_path
 from flowlens.sources.topics import FileTopic, KafkaTopic, as_records
-from flowlens.streaming import scoring, sinks, sources
+from flowlens.streaming import runs, scoring, sinks, sources
 
 PUBLISH_ALL = 0
 STREAM_LIMIT = 1000
@@ -31,9 +32,8 @@ THROTTLE_RECORDS = 500
 REPLAY_DRAWS = 10000
 
 
-def _run_folder(spark: SparkSession, data_dir: str, name: str, stable: bool = False) -> str:
-    base = common.artefact_path(spark, data_dir, "streams", name)
-    return base if stable else f"{base}/run-{uuid.uuid4().hex[:12]}"
+def _run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{common.artefact_path(spark, data_dir, 'streams', name)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,11 +55,12 @@ def message_topic(spark: SparkSession, data_dir: str) -> FileTopic:
 def _score_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     model = common.saved_model(spark, data_dir, 1)
     schema = common.document(spark, data_dir, topic=topic)
-    run = _run_folder(spark, data_dir, f"score-{topic}", stable=True)
+    log = message_topic(spark, data_dir)
+    run = runs.current_run(spark, common.artefact_path(
+        spark, data_dir, "streams", f"score-{topic}-{model.uid}"), log)
     results, quarantine = f"{run}/results", f"{run}/quarantine"
-    records = message_topic(spark, data_dir).read_stream(spark)
-    writer = scoring.score_stream(records, topic, common.TOPIC_FORMATS[topic], schema, model,
-                                  results, quarantine, f"{run}/checkpoint")
+    writer = scoring.score_stream(log.read_stream(spark), topic, common.TOPIC_FORMATS[topic], schema,
+                                  model, results, quarantine, f"{run}/checkpoint")
     sinks.drain(writer)
     out = read_folder(spark, results, "topic string, partition int, offset bigint, "
                       "FLOW_ID bigint, prediction double, p_attack double")
@@ -81,6 +82,20 @@ def score_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_topic(spark, data_dir, common.JSON_TOPIC)
 
 
+def print_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score both flow topics as one stream and print every prediction as it is made.
+
+    Uses the saved setup 1 model. Returns the printed rows: position,
+    ``features`` (as doubles, in the model's order), ``prediction`` and
+    ``p_attack``.
+    """
+    run = _run_folder(spark, data_dir, "print-predictions")
+    sinks.drain(scoring.print_stream(
+        message_topic(spark, data_dir).read_stream(spark), topic_plans(spark, data_dir),
+        common.saved_model(spark, data_dir, 1), f"{run}/printed", f"{run}/checkpoint"))
+    return read_folder(spark, f"{run}/printed", scoring.PRINTED).select(*scoring.PRINTED_COLUMNS)
+
+
 def read_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both flow topics from the earliest record, each payload as UTF-8 text."""
     run = _run_folder(spark, data_dir, "read-topic")

@@ -23,6 +23,9 @@ from flowlens.streaming import sinks
 
 RESULT_COLUMNS = [*messages.POSITION, "FLOW_ID", "prediction", "p_attack"]
 QUARANTINE_COLUMNS = [*messages.POSITION, "reason", "raw"]
+PRINTED_COLUMNS = [*messages.POSITION, "features", "prediction", "p_attack"]
+PRINTED = "topic string, partition int, offset bigint, features array<double>, prediction double, " \
+          "p_attack double"
 
 
 def mark_stream(records: DataFrame, topic: str, fmt: str, schema: StructType,
@@ -71,3 +74,28 @@ def score_stream(records: DataFrame, topic: str, fmt: str, schema: StructType,
             batch.unpersist()
 
     return sinks.each_batch(marked, checkpoint, handler)
+
+
+def print_stream(records: DataFrame, plans: list[tuple[str, str, StructType]], model: PipelineModel,
+                 printed: str, checkpoint: str) -> DataStreamWriter:
+    """A stream that scores several topics and prints every prediction to the console.
+
+    ``plans`` lists each topic with its message format and schema. Every
+    micro-batch is scored once, into ``printed/batch_id=<id>``, and printed
+    from there, so the table holds what the console showed. A micro-batch that
+    is repeated after a failure is printed again.
+    """
+    features = training.model_columns(model)["features"]
+    required = {topic: required_fields(schema) for topic, _, schema in plans}
+    marked = messages.mark_records(
+        messages.decode_topics(records, plans, with_text=True), required, features)
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        scored = score_marked(batch, model, features).select(
+            *messages.POSITION, F.array(*[F.col(f"`{f}`").cast("double") for f in features]).alias(
+                "features"), "prediction", "p_attack")
+        sinks.write_batch(scored, printed, batch_id)
+        sinks.print_rows(batch.sparkSession.read.parquet(sinks.batch_folder(printed, batch_id)),
+                         f"Batch: {batch_id}")
+
+    return sinks.each_batch(marked, checkpoint, handler)

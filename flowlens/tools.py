@@ -5,6 +5,7 @@
     python -m flowlens.tools evaluate MODEL FLOWS [--ratio R] [--seed N] [--schema FILE]
     python -m flowlens.tools publish FLOWS SCHEMA TOPIC (--folder PATH | --brokers HOSTS) ...
     python -m flowlens.tools score MODEL SCHEMA TOPIC (--folder PATH | --brokers HOSTS) ...
+    python -m flowlens.tools watch MODEL SCHEMA TOPIC (--folder PATH | --brokers HOSTS) ...
 
 All arguments but TOPIC and SETUP_ID are paths that every executor can reach.
 """
@@ -16,6 +17,7 @@ import sys
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowlens.operators import training
 from flowlens.operators.messages import FORMATS
@@ -73,8 +75,20 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
         _topic(args).read_stream(spark), args.topic, args.format,
         read_schema_file(spark, args.schema), PipelineModel.load(args.model), args.results,
         args.quarantine, args.checkpoint, [args.key], args.preview)
-    if args.follow:
-        sinks.paced(writer, args.follow).start().awaitTermination()
+    _run(writer, args.follow)
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a topic's messages and print every prediction; they are kept in the results, too."""
+    plans = [(args.topic, args.format, read_schema_file(spark, args.schema))]
+    _run(scoring.print_stream(_topic(args).read_stream(spark), plans, PipelineModel.load(args.model),
+                              args.results, args.checkpoint), args.follow)
+
+
+def _run(writer: DataStreamWriter, interval: str | None) -> None:
+    """Keep a stream running, or process what is there and stop."""
+    if interval:
+        sinks.paced(writer, interval).start().awaitTermination()
     else:
         sinks.drain(writer)
 
@@ -102,12 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(publish, "flows", "schema", "topic")
     publishing.add_argument("--limit", type=int, default=0, help="most rows to publish; 0: all")
     scorer = command(score, "model", "schema", "topic")
-    scorer.add_argument("--results", required=True)
     scorer.add_argument("--quarantine", required=True)
     scorer.add_argument("--preview", type=int, default=0, help="rows to print of each micro-batch")
-    scorer.add_argument("--follow", metavar="INTERVAL",
-                        help="keep running, with a micro-batch every interval, as in '10 seconds'")
-    for sub in (publishing, scorer):
+    watcher = command(watch, "model", "schema", "topic")
+    for sub in (scorer, watcher):
+        sub.add_argument("--results", required=True)
+        sub.add_argument("--follow", metavar="INTERVAL",
+                         help="keep running, with a micro-batch every interval, as in '10 seconds'")
+    for sub in (publishing, scorer, watcher):
         sub.add_argument("--format", choices=FORMATS, default="csv")
         sub.add_argument("--checkpoint", required=True)
         transport = sub.add_mutually_exclusive_group(required=True)
