@@ -27,7 +27,6 @@ from flowlens.llm.workers import map_batches
 #: The split pattern that goes with the vocabulary files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-BATCH_CHARS = 1_000_000
 #: Pairs whose merges a worker remembers between batches; the byte pairs always stay.
 KNOWN_PAIRS = 250_000
 
@@ -145,20 +144,6 @@ def _tokens(data: bytes) -> np.ndarray:
     return tokens
 
 
-def text_groups(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about ``limit`` characters, each with the place of its first text."""
-    first, group, size = 0, [], 0
-    for i, text in enumerate(texts):
-        value = text.as_py() or ""
-        group.append(value)
-        size += len(value)
-        if size >= limit:
-            yield first, group
-            first, group, size = i + 1, [], 0
-    if group:
-        yield first, group
-
-
 def pack_ids(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One binary value per text: its ids as little-endian unsigned 32-bit integers."""
     offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
@@ -191,10 +176,9 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            for first, texts in text_groups(batch.column(1)):
-                ids, counts = encoder.encode(texts)
+            for first, ids, counts in encoder.encode(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(counts),
+                    [batch.column(0).slice(first, len(counts)), pa.array(counts),
                      pack_ids(ids, counts)], names=["id", "n_tokens", "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()

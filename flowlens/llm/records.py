@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.bpe import pack_ids, text_groups
+from flowlens.llm.bpe import pack_ids
 from flowlens.llm.tokens import PieceEncoder
 from flowlens.llm.workers import map_batches
 
@@ -105,10 +105,9 @@ def write_records(docs: DataFrame, path: str, tokenizer: str | None = None,
         offset = 0
         with store.open_output_stream(f"{folder}/{name}") as out:
             for batch in batches:
-                for first, texts in text_groups(batch.column(1)):
-                    ids, counts = encoder.encode(texts)
+                for first, ids, counts in encoder.encode(batch.column(1)):
                     rows, at = [], 0
-                    for doc_id, count in zip(batch.column(0).slice(first, len(texts)), counts):
+                    for doc_id, count in zip(batch.column(0).slice(first, len(counts)), counts):
                         data = _payload(doc_id.as_py(), ids[at:at + count], end_token)
                         at += count
                         rows.append(len(out_frame := frame(data)))
@@ -171,7 +170,6 @@ def read_records(index: DataFrame, path: str, id_column: str = "doc_id") -> Data
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _store(records)
-        name, source = None, None
         for batch in batches:
             rows = batch.to_pydict()
             low, n = 0, batch.num_rows
@@ -181,10 +179,9 @@ def read_records(index: DataFrame, path: str, id_column: str = "doc_id") -> Data
                         and rows["offset"][high] == rows["offset"][low] + size:
                     size += rows["bytes"][high]
                     high += 1
-                if rows["file"][low] != name:
-                    name = rows["file"][low]
-                    source = store.open_input_file(f"{folder}/{name}")
-                data, base = source.read_at(size, rows["offset"][low]), rows["offset"][low]
+                base = rows["offset"][low]
+                with store.open_input_file(f"{folder}/{rows['file'][low]}") as source:
+                    data = source.read_at(size, base)
                 found = [_document(unframe(data[at - base:at - base + length]))
                          for at, length in zip(rows["offset"][low:high], rows["bytes"][low:high])]
                 ids = np.concatenate([ids for _, ids in found])

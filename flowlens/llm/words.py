@@ -138,6 +138,12 @@ def slices(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
 
     Null texts count as empty. Every row appears in exactly one slice.
     """
+    for rows, data, offsets in byte_slices(texts, SLICE_BYTES):
+        yield _words(rows, data, offsets, separators, fold_case)
+
+
+def byte_slices(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers, UTF-8 bytes and text bounds of a large-string column, ``size`` bytes at a time."""
     n = len(texts)
     if not n:
         return
@@ -148,9 +154,9 @@ def slices(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, np.uint8)
     low = 0
     while low < n:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
-        yield _words(np.arange(low, high), data[offsets[low]:offsets[high]],
-                     offsets[low:high + 1] - offsets[low], separators, fold_case)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+        yield (np.arange(low, high), data[offsets[low]:offsets[high]],
+               offsets[low:high + 1] - offsets[low])
         low = high
 
 
@@ -166,12 +172,17 @@ def _words(rows: np.ndarray, data: np.ndarray, offsets: np.ndarray, separators:
     begins[edges] = inside[edges]
     ends[edges] = np.where(edges > 0, inside[edges - 1], False)
     start, end = np.flatnonzero(begins[:-1]), np.flatnonzero(ends)
+    return Words(rows, data, start, end, byte_hashes(data, start, end, fold_case),
+                 np.searchsorted(start, offsets), offsets)
+
+
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+                fold_case: bool = False) -> np.ndarray:
+    """A hash of the bytes ``start`` to ``end`` for each pair; equal for equal bytes."""
     up, down = _BYTE_POWERS.get(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=_U)
     np.cumsum(_BYTE_VALUES[fold_case][data] * up[:-1], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(_U))
-    return Words(rows, data, start, end, hashes, np.searchsorted(start, offsets),
-                 offsets)
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(_U))
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
