@@ -6,9 +6,10 @@ similarity of 0.75 or more. The search narrows down in exact steps:
 1. Documents with equal sets count once.
 2. Inverted lists tell which shingles occur in several sets. A document can
    only have a partner if three quarters of its shingles do.
-3. Documents that share one of their first shingles (in hash order, as many as
-   a partner could lack, and one more) form families; similar ones are always
-   in the same family.
+3. Documents that share one of their first shingles (rarest first, as many as a
+   partner could lack, and one more) form families; similar ones are always in
+   the same family. Passages that many documents quote come last in this order,
+   so they don't tie unrelated documents together.
 4. Inside a family, each document searches the inverted lists: the short ones
    are merged, and candidates with enough occurrences are looked up in the
    long ones by binary search. Only links that join two groups are returned.
@@ -34,6 +35,10 @@ SHINGLE = 5
 #: Similar means 100 * common >= PERCENT * united.
 PERCENT = 75
 FAMILY_BLOCK = 4096
+#: Slots that tell how common shingles are; a slot takes one byte in each worker.
+RARITY_SLOTS = 1 << 23
+#: Shingles in fewer sets all count as equally rare.
+COMMON = 4
 _SHARED = -1  # stands for the documents of a slice that hold a shingle together
 
 
@@ -257,16 +262,52 @@ def search_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, i
     return links
 
 
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """By slot, how common the shingles are that fall into it: the logarithm of their sets.
+
+    The table has one size for all inputs. Where shingles share a slot, the
+    most common one decides; that changes the order of a search, never its result.
+    """
+    common = sets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.count("*").alias("n")).where(F.col("n") >= COMMON)
+    found = common.groupBy(F.pmod("gram", F.lit(RARITY_SLOTS)).cast("int").alias("slot")).agg(
+        F.max(F.floor(F.log2("n"))).cast("tinyint").alias("level")).toArrow()
+    levels = np.zeros(RARITY_SLOTS, dtype=np.int8)
+    levels[found.column("slot").to_numpy()] = found.column("level").to_numpy()
+    return levels
+
+
+def _first_shingles(sets: DataFrame) -> DataFrame:
+    """Each set's first shingles (``key``, ``gram``), rarest first.
+
+    There is one more than a similar set could lack; shingles that no other
+    set holds come before all others and are left out.
+    """
+    levels = sets.sparkSession.sparkContext.broadcast(_rarity(sets))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(1).to_numpy()
+            held = batch.column(2).value_lengths().to_numpy()
+            gram = batch.column(2).flatten().to_numpy()
+            of = np.repeat(np.arange(len(size)), held)
+            order = np.lexsort((gram, levels.value[gram % RARITY_SLOTS], of))
+            place = np.arange(len(gram)) - np.repeat(np.cumsum(held) - held, held)
+            first = order[place < np.maximum(1, held - _least_common(size) + 1)[of]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(of[first])), pa.array(gram[first])],
+                names=["key", "gram"])
+
+    return map_batches(sets.select("key", "size", "grams"), cut, "key bigint, gram bigint")
+
+
 def _family_links(sets: DataFrame) -> DataFrame:
     """Links between the sets of each family (``a``, ``b``).
 
     A family of more than ``FAMILY_BLOCK`` sets is cut into blocks, and every
     two blocks are searched together in a task of their own.
     """
-    lacking = F.col("size") - F.ceil(F.col("size") * PERCENT / 100)
-    first = F.slice(F.transform("grams", lambda g: g), F.lit(1), F.greatest(
-        F.lit(1), (lacking + 1 - (F.col("size") - F.size("grams"))).cast("int")))
-    heads = sets.select("key", F.explode(first).alias("gram"))
+    heads = materialize(_first_shingles(sets))
     lowest = heads.groupBy("gram").agg(F.min("key").alias("b"), F.max("key").alias("c")).where("b < c")
     families = connected_components(heads.join(lowest, "gram").select(F.col("key").alias("a"), "b"))
     blocks = families.groupBy(F.col("root").alias("r")).agg(
