@@ -82,16 +82,14 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(_documents(spark, data_dir))
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, with their likeness.
+def compare_fingerprints(rows: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of an edited version, with their likeness.
 
-    The edited copy ends with the beginning of the next document, which shows
-    how far a fingerprint follows an edit.
+    ``rows`` hold ``doc_id``, ``text``, its ``edited`` version and ``next_text``,
+    the text of another document. Shows how far a fingerprint follows an edit.
     """
-    rows = fingerprints.with_next_text(_documents(spark, data_dir))
-    edited = rows.withColumn("edited", fingerprints.edited_text(F.col("text"), F.col("next_text")))
-    sketched = edited.select(
-        F.col("id").alias("doc_id"), F.length("text").cast("bigint").alias("n_chars"),
+    sketched = rows.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"),
         F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         fingerprints.sketch(F.col("text")).alias("own"),
         fingerprints.sketch(F.col("edited")).alias("changed"),

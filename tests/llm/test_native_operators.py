@@ -97,18 +97,6 @@ def test_shards_are_even_and_gapless(documents, no_documents):
     assert sharding.shard_documents(no_documents).count() == 0
 
 
-def test_next_texts_follow_descending_ids(documents, no_documents):
-    named = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    texts = {r.doc_id: r.text or "" for r in named.collect()}
-    order = sorted(texts, reverse=True)
-    expect = {a: texts[b] for a, b in zip(order, order[1:] + order[:1])}
-    for buckets in (1, 3, 50):
-        got = fingerprints.with_next_text(named, buckets=buckets).collect()
-        assert {r.id: r.next_text for r in got} == expect
-    assert fingerprints.with_next_text(documents).count() == documents.count()
-    assert fingerprints.with_next_text(no_documents).count() == 0
-
-
 def test_sketches_estimate_overlap_and_merge(spark):
     texts = [" ".join(f"w{i}" for i in range(a, b)) for a, b in ((0, 3000), (1000, 4000), (0, 60))]
     df = spark.createDataFrame([(*texts, "", None)], "a string, b string, c string, d string, e string")
