@@ -148,8 +148,11 @@ def preview_predictions(spark: SparkSession, data_dir: str,
             .orderBy("det_id").limit(n))
 
 
-def _flow_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ``(flow_id, source, target)`` per flow: the stored flow, else its first live record."""
+def _flow_addresses(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
+    """``(flow_id, source, target)`` of the ``scored`` flows: the stored flow, else its first live record.
+
+    Flows that were never scored are left out before any grouping.
+    """
     ends = [F.col(common.FLOW_KEY).alias("flow_id"),
             F.struct(F.col("IPV4_SRC_ADDR").alias("source"),
                      F.col("IPV4_DST_ADDR").alias("target")).alias("ends")]
@@ -161,8 +164,8 @@ def _flow_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         decoded = messages.decode_records(records.filter(F.col("topic") == topic), fmt, schema)
         found = found.unionByName(messages.filter_required(decoded, schema).select(
             *ends, F.struct("topic", "partition", "offset").alias("place")))
-    return found.groupBy("flow_id").agg(F.min_by("ends", "place").alias("ends")).select(
-        "flow_id", "ends.source", "ends.target")
+    return found.join(scored.select("flow_id"), "flow_id", "left_semi").groupBy("flow_id").agg(
+        F.min_by("ends", "place").alias("ends")).select("flow_id", "ends.source", "ends.target")
 
 
 def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +179,7 @@ def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     per_flow = read_table(spark, data_dir, DETECTIONS).groupBy("flow_id").agg(
         F.min(alarm).alias("first"), F.max(alarm).alias("last"))
     flagged = F.col("first").isNotNull()
-    return (per_flow.join(_flow_addresses(spark, data_dir), "flow_id", "left")
+    return (per_flow.join(_flow_addresses(spark, data_dir, per_flow), "flow_id", "left")
             .groupBy(F.col("source").alias("IPV4_SRC_ADDR"))
             .agg(F.count(F.lit(1)).alias("scored_flows"),
                  F.count(F.when(flagged, 1)).alias("flagged_flows"),

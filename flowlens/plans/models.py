@@ -22,7 +22,7 @@ from flowlens.functions.literals import literal_frame
 from flowlens.operators import messages, metrics, sampling, training
 from flowlens.operators.setups import check_setups, resolve_columns
 from flowlens.plans import common
-from flowlens.plans.messages import topic_plans
+from flowlens.plans.messages import refresh_flow_dataset, topic_plans
 from flowlens.session import is_missing_path
 from flowlens.sources.schema_docs import required_fields
 from flowlens.sources.tables import MESSAGES, SETUPS, read_table
@@ -32,6 +32,7 @@ FOREST_SETUP = 2        # random forest grid, selected by PR area
 BOOSTED_SETUP = 3       # boosted trees grid, selected by ROC area
 CATEGORY_SETUP = 6      # a tree whose label is the attack category
 SMALL_TREE_SETUP = 7    # depth-2 tree on three features
+COUNTS = ["tn", "fp", "fn", "tp"]
 
 
 def _scores(model, scored: DataFrame, key: str = common.FLOW_KEY) -> DataFrame:
@@ -199,29 +200,70 @@ def evaluate_on_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         for topic, _, schema in plans])
     features = list(dict.fromkeys(
         name for model in fitted.values() for name in training.model_columns(model)["features"]))
-    scored = training.usable_rows(decoded.filter(complete), "Label", features)
-    for setup_id, model in fitted.items():
+    return _compare_models(fitted, training.usable_rows(decoded.filter(complete), "Label", features),
+                           "setup_id", "int").select(
+        "setup_id", "n_rows", "n_attacks", *COUNTS, "accuracy", "f1", "area_under_roc", "area_under_pr")
+
+
+def _compare_models(fitted: dict, rows: DataFrame, key: str, kind: str) -> DataFrame:
+    """Evaluate several models on the same labelled rows, scored in one pass; a row for each.
+
+    The models are named by ``key``, a column of type ``kind``.
+    """
+    scored = rows
+    for place, (name, model) in enumerate(fitted.items()):
         cols = training.model_columns(model)
-        scored = model.transform(scored).withColumn(f"_setup{setup_id}", F.struct(
-            F.lit(setup_id).alias("setup_id"), F.col(cols["prediction_col"]).alias("prediction"),
+        scored = model.transform(scored).withColumn(f"_model{place}", F.struct(
+            F.lit(name).alias(key), F.col(cols["prediction_col"]).alias("prediction"),
             vector_to_array(cols["raw_prediction_col"])[1].alias("score"))).drop(
                 *[cols[c] for c in ("features_col", "prediction_col", "probability_col",
                                     "raw_prediction_col")])
-    rows = scored.select(F.col("Label").alias("label"),
-                         F.inline(F.array(*[f"_setup{setup_id}" for setup_id in fitted])))
-    report = metrics.evaluation_report(rows, ["setup_id"])
+    report = metrics.evaluation_report(scored.select(
+        F.col("Label").alias("label"), F.inline(F.array(*[f"_model{i}" for i in range(len(fitted))]))), [key])
 
     def value(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("value")))
 
-    counts = ["tn", "fp", "fn", "tp"]
-    wide = report.groupBy("setup_id").agg(
-        *[value(m).cast("bigint").alias(m) for m in counts],
+    wide = report.groupBy(key).agg(
+        *[value(m).cast("bigint").alias(m) for m in COUNTS],
         *[value(m).alias(m) for m in ("accuracy", "f1", "area_under_roc", "area_under_pr")])
-    setups = literal_frame(spark, [(setup_id,) for setup_id in fitted], "setup_id int")
-    return setups.join(wide, "setup_id", "left").fillna(0, counts).select(
-        "setup_id", F.expr("tn + fp + fn + tp").alias("n_rows"), F.expr("tp + fn").alias("n_attacks"),
-        *counts, "accuracy", "f1", "area_under_roc", "area_under_pr")
+    return literal_frame(rows.sparkSession, [(name,) for name in fitted], f"{key} {kind}").join(
+        wide, key, "left").fillna(0, COUNTS).withColumns(
+        {"n_rows": F.expr("tn + fp + fn + tp"), "n_attacks": F.expr("tp + fn")})
+
+
+def retrain_detector(spark: SparkSession, data_dir: str, setup_id: int = ROOT_SETUP) -> DataFrame:
+    """Retrain the deployed tree on stored and live flows, and decide whether it takes over.
+
+    Live flows that fall into the hash sample are held out; both models are
+    evaluated on them. The retrained model is chosen if its precision-recall
+    area is greater. It is saved beside the current model, and the chosen one is
+    published as the setup's 'deployed' model. One row per model.
+    """
+    setup = common.setup(spark, data_dir, setup_id)
+    current, merged = common.saved_model(spark, data_dir, setup_id), refresh_flow_dataset(spark, data_dir)
+    label, features = resolve_columns(setup, merged.schema)
+    usable = training.usable_rows(merged, label, features)
+    sampled = sampling.sample_fraction(usable, common.FLOW_KEY, common.SAMPLE_RATIO, common.SAMPLE_SEED)
+    kept = sampling.sample_complement(usable, common.FLOW_KEY, common.SAMPLE_RATIO, common.SAMPLE_SEED)
+    train = kept.unionByName(sampled.where("origin = 'stored'")).drop("origin")
+    retrained = training.save_model(training.fit_setup(setup, train),
+                                    common.model_path(spark, data_dir, setup_id, "retrained"))
+    fitted = {"current": current, "retrained": retrained}
+    compared = _compare_models(fitted, sampled.where("origin = 'live'"), "model", "string").withColumnRenamed(
+        "n_rows", "n_test").collect()
+    area = {row["model"]: row["area_under_pr"] for row in compared}
+    better = area["retrained"] is not None and (
+        area["current"] is None or area["retrained"] > area["current"])
+    chosen = "retrained" if better else "current"
+    training.save_model(fitted[chosen], common.model_path(spark, data_dir, setup_id, "deployed"))
+    n_train = {"current": training.usable_rows(common.flows(spark, data_dir), label, features).count(),
+               "retrained": train.count()}
+    return literal_frame(spark, [
+        (row["model"], n_train[row["model"]], row["n_test"], *[row[c] for c in COUNTS],
+         row["area_under_roc"], row["area_under_pr"], row["model"] == chosen) for row in compared],
+        "model string, n_train bigint, n_test bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+        "area_under_roc double, area_under_pr double, chosen boolean")
 
 
 def holdout_train_evaluate(spark: SparkSession, data_dir: str,
