@@ -28,7 +28,7 @@ from flowlens.llm.workers import map_batches
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 #: Pairs whose merges a worker remembers between batches; the byte pairs always stay.
-KNOWN_PAIRS = 250_000
+KNOWN_PAIRS = 150_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:

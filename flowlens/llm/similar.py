@@ -34,7 +34,7 @@ from flowlens.session import materialize
 SHINGLE = 5
 #: Similar means 100 * common >= PERCENT * united.
 PERCENT = 75
-FAMILY_BLOCK = 4096
+FAMILY_BLOCK = 1024
 #: Slots that tell how common shingles are; a slot takes one byte in each worker.
 RARITY_SLOTS = 1 << 23
 #: Shingles in fewer sets all count as equally rare.

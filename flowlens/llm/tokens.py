@@ -19,7 +19,7 @@ from flowlens.llm.words import byte_hashes, byte_slices, expand
 
 SLICE_BYTES = 1_000_000
 #: A worker's cache is emptied when it takes more memory than this.
-CACHE_BYTES = 100_000_000
+CACHE_BYTES = 48_000_000
 #: New pieces are encoded so many at a time, which bounds the memory of that step.
 ENCODED_AT_ONCE = 10_000
 
