@@ -148,24 +148,23 @@ def preview_predictions(spark: SparkSession, data_dir: str,
             .orderBy("det_id").limit(n))
 
 
-def _flow_addresses(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
-    """``(flow_id, source, target)`` of the ``scored`` flows: the stored flow, else its first live record.
+def find_flows(spark: SparkSession, data_dir: str, wanted: DataFrame,
+               columns: list[str]) -> DataFrame:
+    """``flow_id`` and ``columns`` of the ``wanted`` flows: the stored flow, else its first live record.
 
-    Flows that were never scored are left out before any grouping.
+    Other flows are left out before any grouping; flows that are nowhere have no row.
     """
-    ends = [F.col(common.FLOW_KEY).alias("flow_id"),
-            F.struct(F.col("IPV4_SRC_ADDR").alias("source"),
-                     F.col("IPV4_DST_ADDR").alias("target")).alias("ends")]
+    flow = [F.col(common.FLOW_KEY).alias("flow_id"), F.struct(*columns).alias("flow")]
     stored = F.struct(F.lit("").alias("topic"), F.lit(-1).alias("partition"),
                       F.lit(-1).cast("bigint").alias("offset"))
-    found = common.flows(spark, data_dir).select(*ends, stored.alias("place"))
+    found = common.flows(spark, data_dir).select(*flow, stored.alias("place"))
     records = read_table(spark, data_dir, MESSAGES)
     for topic, fmt, schema in topic_plans(spark, data_dir):
         decoded = messages.decode_records(records.filter(F.col("topic") == topic), fmt, schema)
         found = found.unionByName(messages.filter_required(decoded, schema).select(
-            *ends, F.struct("topic", "partition", "offset").alias("place")))
-    return found.join(scored.select("flow_id"), "flow_id", "left_semi").groupBy("flow_id").agg(
-        F.min_by("ends", "place").alias("ends")).select("flow_id", "ends.source", "ends.target")
+            *flow, F.struct("topic", "partition", "offset").alias("place")))
+    return found.join(wanted.select("flow_id"), "flow_id", "left_semi").groupBy("flow_id").agg(
+        F.min_by("flow", "place").alias("flow")).select("flow_id", "flow.*")
 
 
 def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,11 +178,12 @@ def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     per_flow = read_table(spark, data_dir, DETECTIONS).groupBy("flow_id").agg(
         F.min(alarm).alias("first"), F.max(alarm).alias("last"))
     flagged = F.col("first").isNotNull()
-    return (per_flow.join(_flow_addresses(spark, data_dir, per_flow), "flow_id", "left")
-            .groupBy(F.col("source").alias("IPV4_SRC_ADDR"))
+    ends = find_flows(spark, data_dir, per_flow, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR"])
+    return (per_flow.join(ends, "flow_id", "left")
+            .groupBy("IPV4_SRC_ADDR")
             .agg(F.count(F.lit(1)).alias("scored_flows"),
                  F.count(F.when(flagged, 1)).alias("flagged_flows"),
-                 F.count_distinct(F.when(flagged, F.col("target"))).alias("targets"),
+                 F.count_distinct(F.when(flagged, F.col("IPV4_DST_ADDR"))).alias("targets"),
                  F.min("first").alias("first_alarm"), F.max("last").alias("last_alarm"))
             .filter("flagged_flows > 0")
             .select("IPV4_SRC_ADDR", "scored_flows", "flagged_flows",

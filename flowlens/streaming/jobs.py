@@ -14,15 +14,17 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from flowlens.functions import codecs
-from flowlens.operators import columns, sampling
+from flowlens.operators import columns, incidents, sampling
 from flowlens.operators.messages import FORMATS
 from flowlens.plans import common
+from flowlens.plans.detections import find_flows
 from flowlens.plans.messages import topic_plans
 from flowlens.session import is_missing_path, materialize
-from flowlens.sources.tables import FLOWS, MESSAGES, table_path
+from flowlens.sources.tables import DETECTIONS, FLOWS, MESSAGES, read_table, table_path
 from flowlens.sources.topics import FileTopic, KafkaTopic, as_records
 from flowlens.streaming import runs, scoring, sinks, sources
 
@@ -96,6 +98,51 @@ def print_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, f"{run}/printed", scoring.PRINTED).select(*scoring.PRINTED_COLUMNS)
 
 
+def collect_alarms(detections: DataFrame, alarms: str, checkpoint: str) -> DataStreamWriter:
+    """A stream that keeps the alarms among ``detections``: each micro-batch's flagged flows.
+
+    Rows are ``flow_id``, its ``first`` alarm and the ``setups`` that raised one,
+    in ``alarms/batch_id=<id>``. A flow that is flagged again later has a row in
+    each of these micro-batches.
+    """
+    flagged = detections.where("prediction = 1.0").select("flow_id", "scored_at", "setup_id")
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch.groupBy("flow_id").agg(
+            F.min("scored_at").alias("first"), F.collect_set("setup_id").alias("setups")),
+            alarms, batch_id)
+
+    return sinks.each_batch(flagged, checkpoint, handler)
+
+
+def group_alarms_into_incidents(spark: SparkSession, data_dir: str,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Follow the detectors' output and group each source's alarms into incidents.
+
+    A flow raises one alarm, however many detectors flag it and however often;
+    its time is the flow's start or, if unknown, its first alarm's. An incident
+    goes on until a source is quiet for more than 30 minutes. None is ever
+    closed: alarms that arrive late can extend an incident or join two. The next
+    run reads new detections only. Alarms whose flow is unknown share the null
+    address.
+    """
+    path = table_path(data_dir, DETECTIONS)
+    run = runs.current_run(spark, common.artefact_path(spark, data_dir, "streams", "incidents"),
+                           FileTopic(*sources.split_path(spark, path)))
+    stream = sources.stream_parquet(spark, path, read_table(spark, data_dir, DETECTIONS).schema,
+                                    files_per_batch)
+    sinks.drain(collect_alarms(stream, f"{run}/alarms", f"{run}/checkpoint"))
+    alarms = materialize(
+        read_folder(spark, f"{run}/alarms", "flow_id bigint, first timestamp, setups array<int>")
+        .groupBy("flow_id").agg(F.min("first").alias("first"),
+                                F.array_distinct(F.flatten(F.collect_set("setups"))).alias("setups")))
+    flows = find_flows(spark, data_dir, alarms, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR", "FLOW_START"])
+    found = incidents.group_incidents(alarms.join(flows, "flow_id", "left").select(
+        F.col("IPV4_SRC_ADDR").alias("source"), F.coalesce("FLOW_START", "first").alias("at"),
+        F.col("IPV4_DST_ADDR").alias("target"), "setups"))
+    return found.withColumnRenamed("source", "IPV4_SRC_ADDR")
+
+
 def read_flow_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both flow topics from the earliest record, each payload as UTF-8 text."""
     run = _run_folder(spark, data_dir, "read-topic")
