@@ -16,6 +16,9 @@ from flowlens.functions.literals import literal_frame
 from flowlens.operators.metrics import cumulative_counts
 from flowlens.session import materialize
 
+#: Parts that the values of one column and group are sorted in.
+SORTED_PARTS = 64
+
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows per group, column and value: ``*by, feature, value, rows``.
@@ -68,8 +71,8 @@ def compare_columns(reference: DataFrame, rows: DataFrame, columns: Sequence[str
             "reference_unusable"),
         F.try_divide(F.sum(F.when(lost, F.col("neg")).otherwise(0)), F.sum("neg")).alias("unusable"))
     gap = F.abs(F.try_divide("tp", "P") - F.try_divide("fp", "N"))
-    distances = cumulative_counts(counts.where(~lost), [by, "feature"]).groupBy(by, "feature").agg(
-        F.max(gap).alias("distance"))
+    distances = cumulative_counts(counts.where(~lost), [by, "feature"], SORTED_PARTS).groupBy(
+        by, "feature").agg(F.max(gap).alias("distance"))
     return grid.join(shares, [by, "feature"], "left").join(distances, [by, "feature"], "left").select(
         by, "feature", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "reference_unusable",
         "unusable", "distance")
