@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+#: Bytes whose words are hashed at a time.
+HASHED_BYTES = 1 << 17
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C17)
@@ -178,11 +180,25 @@ def _words(rows: np.ndarray, data: np.ndarray, offsets: np.ndarray, separators:
 
 def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
-    """A hash of the bytes ``start`` to ``end`` for each pair; equal for equal bytes."""
-    up, down = _BYTE_POWERS.get(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=_U)
-    np.cumsum(_BYTE_VALUES[fold_case][data] * up[:-1], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(_U))
+    """A hash of the bytes ``start`` to ``end`` for each pair; equal for equal bytes.
+
+    The pairs are in ascending order and don't overlap. They are hashed a
+    stretch of bytes at a time: sums and powers take many bytes of memory for
+    each byte of text, and a hash doesn't depend on where its bytes stand.
+    """
+    out = np.empty(len(start), dtype=_U)
+    low = 0
+    while low < len(start):
+        origin = start[low]
+        high = max(low + 1, int(np.searchsorted(end, origin + HASHED_BYTES, "right")))
+        first, last = start[low:high] - origin, end[low:high] - origin
+        part = data[origin:end[high - 1]]
+        up, down = _BYTE_POWERS.get(len(part) + 1)
+        total = np.zeros(len(part) + 1, dtype=_U)
+        np.cumsum(_BYTE_VALUES[fold_case][part] * up[:-1], out=total[1:])
+        out[low:high] = mix((total[last] - total[first]) * down[first] + (last - first).astype(_U))
+        low = high
+    return out
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:

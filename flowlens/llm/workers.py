@@ -32,9 +32,27 @@ def ship_package(context: SparkContext) -> None:
     _shipped.add(context.applicationId)
 
 
+def _returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; what Arrow keeps of those before goes back to the system."""
+    pool = pa.default_memory_pool()
+    for batch in batches:
+        yield batch
+        del batch
+        pool.release_unused()
+
+
 def map_batches(df: DataFrame,
                 function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow`` with this package importable on the executors."""
+    """``df.mapInArrow`` with this package importable on the executors.
+
+    Workers live on between tasks, so they don't hold on to memory that the
+    function no longer uses.
+    """
     ship_package(df.sparkSession.sparkContext)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(_returning_memory(batches))
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
