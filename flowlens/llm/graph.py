@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from flowlens.session import materialize
 
+#: Rounds keep their edges in files of about so many, not in one tiny file per partition.
+EDGES_PER_FILE = 200_000
+
 
 def _with_lowest(rows: DataFrame) -> DataFrame:
     """Add ``m``, the smallest ``low`` of each row's ``high``.
@@ -41,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = joined.select("high", F.col("m").alias("low")).unionByName(
             joined.select(F.col("low").alias("high"), F.col("m").alias("low"))).where(
             "high <> low").distinct()
-        links = materialize(small)
+        links = materialize(small.coalesce(1 + state[0] // EDGES_PER_FILE))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == state:
             break
