@@ -12,7 +12,8 @@ similarity of 0.75 or more. The search narrows down in exact steps:
    so they don't tie unrelated documents together.
 4. Inside a family, each document searches the inverted lists: the short ones
    are merged, and candidates with enough occurrences are looked up in the
-   long ones by binary search. Only links that join two groups are returned.
+   long ones by binary search. Lists that many of the sets share are counted for
+   all pairs at once. Only links that join two groups are returned.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ SHINGLE = 5
 #: Similar means 100 * common >= PERCENT * united.
 PERCENT = 75
 FAMILY_BLOCK = 1024
+#: Shingles that over one in so many sets of a search hold are counted as a matrix product,
+WIDE_SHARE = 32
+#: with so many columns at a time.
+WIDE_AT_ONCE = 1024
 #: Slots that tell how common shingles are; a slot takes one byte in each worker.
 RARITY_SLOTS = 1 << 23
 #: Shingles in fewer sets all count as equally rare.
@@ -221,10 +226,27 @@ def _shared_sets(docs: DataFrame, buckets: int) -> DataFrame:
                                        "key bigint, size bigint, grams array<bigint>"))
 
 
+def _common_in_wide_lists(owner: np.ndarray, gram: np.ndarray, wide: np.ndarray, n: int) -> np.ndarray:
+    """How many of the ``wide`` shingles every two sets share, as a matrix product."""
+    column = np.cumsum(wide) - 1
+    use = wide[gram]
+    order = np.argsort(column[gram[use]], kind="stable")
+    owner, column = owner[use][order], column[gram[use]][order]
+    common = np.zeros((n, n), dtype=np.float32)
+    for low in range(0, int(wide.sum()), WIDE_AT_ONCE):
+        part = slice(*np.searchsorted(column, (low, low + WIDE_AT_ONCE)))
+        held = np.zeros((n, WIDE_AT_ONCE), dtype=np.float32)
+        held[owner[part], column[part] - low] = 1
+        common += held @ held.T
+    return common
+
+
 def search_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets, as few as join them to the same groups.
 
     ``sets`` hold each set's shared shingles; ``sizes`` count all shingles.
+    Shingles that a good part of the sets hold are counted for all pairs at
+    once; near copies have mostly such shingles.
     """
     n = len(sets)
     owner = np.repeat(np.arange(n), [len(s) for s in sets])
@@ -234,14 +256,20 @@ def search_links(sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, i
     lists = owner[order]
     length = np.bincount(gram)
     start = np.cumsum(length) - length
+    wide = (length > 16) & (length * WIDE_SHARE > n)
+    in_wide = _common_in_wide_lists(owner, gram, wide, n) if wide.any() else None
     group, links = np.arange(n), []
     for x in range(1, n):
         mine = gram[bounds[x]:bounds[x + 1]]
-        mine = mine[np.argsort(length[mine], kind="stable")]
         needed = int(_least_common(sizes[x]))
+        if in_wide is None:
+            known = np.zeros(x, dtype=np.int64)
+        else:
+            known, mine = in_wide[x, :x].astype(np.int64), mine[~wide[mine]]
+        mine = mine[np.argsort(length[mine], kind="stable")]
         long = min(needed - 1, int((length[mine] > 16).sum()))
         short, probed = mine[:len(mine) - long], mine[len(mine) - long:]
-        seen = np.bincount(lists[W.expand(start[short], length[short])], minlength=n)[:x]
+        seen = known + np.bincount(lists[W.expand(start[short], length[short])], minlength=n)[:x]
         found = np.flatnonzero((seen >= needed - long) & (group[:x] != group[x]))
         if not len(found):
             continue

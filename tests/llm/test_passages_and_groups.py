@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -126,6 +127,22 @@ def test_only_files_are_read_twice(spark, data_root):
         assert not similar._is_file_scan(other.select("text"))
 
 
+def test_near_copies_do_not_merge_all_their_lists(monkeypatch):
+    # 300 sets with 80 common shingles; the last 30 tell three groups of 100 apart.
+    sets = [np.concatenate([np.arange(80), 100 * (i % 3 + 1) + np.arange(30)]) for i in range(300)]
+    merged, expand = [], similar.W.expand
+
+    def counting(start, length):
+        merged.append(int(length.sum()))
+        return expand(start, length)
+
+    monkeypatch.setattr(similar.W, "expand", counting)
+    links = similar.search_links(np.full(300, 110), sets)
+    assert len(links) == 297
+    assert all(x % 3 == y % 3 for x, y in links)
+    assert sum(merged) <= sum(map(len, sets))
+
+
 def test_one_row_of_each_group_stays(table):
     rows = [(r.doc_id, r.text) for r in table.collect()]
     sets = components([(i, text) for i, (_, text) in enumerate(rows)])
