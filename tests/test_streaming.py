@@ -142,6 +142,15 @@ def test_paced_stream_respects_the_cap(spark, scratch):
     assert max(counts) <= 10 and sum(counts) == 23
 
 
+def test_counting_a_batch_takes_no_table_write(spark, scratch, monkeypatch):
+    topic = FileTopic(f"{scratch}/topic", segment_records=5)
+    topic.write(as_records(spark.range(12).select(F.col("id").cast("string").alias("value")), "t"))
+    monkeypatch.setattr(sinks, "write_batch", None)
+    counts = jobs.throttled_batches(spark, topic, f"{scratch}/w", max_records=5).collect()
+    assert sorted(r.batch_id for r in counts) == list(range(len(counts)))
+    assert max(r.n_rows for r in counts) <= 5 and sum(r.n_rows for r in counts) == 12
+
+
 def test_streams_read_tables_stored_as_folders(spark, tiny, scratch):
     for table in ("netflows", "flow_messages", "schema_docs", "model_setups"):
         spark.read.parquet(f"{tiny}/{table}.parquet").repartition(3).write.parquet(
