@@ -151,6 +151,17 @@ def test_counting_a_batch_takes_no_table_write(spark, scratch, monkeypatch):
     assert max(r.n_rows for r in counts) <= 5 and sum(r.n_rows for r in counts) == 12
 
 
+def test_printed_rows_travel_compressed(spark, capsys, monkeypatch):
+    rows = spark.range(5000).select("id", F.array(F.lit(1.5), F.lit(None)).alias("v"),
+                                    F.lit("é😀").alias("t")).coalesce(1)
+    sent, unpack = [], sinks.lzma.decompress
+    monkeypatch.setattr(sinks.lzma, "decompress", lambda block: sent.append(len(block)) or unpack(block))
+    sinks.print_rows(rows, "Rows")
+    text = capsys.readouterr().out
+    assert text == "Rows\nid\tv\tt\n" + "".join(f"{i}\t[1.5, None]\té😀\n" for i in range(5000))
+    assert 0 < sum(sent) < len(text) / 4
+
+
 def test_streams_read_tables_stored_as_folders(spark, tiny, scratch):
     for table in ("netflows", "flow_messages", "schema_docs", "model_setups"):
         spark.read.parquet(f"{tiny}/{table}.parquet").repartition(3).write.parquet(
