@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import columns, metrics, training
 from flowlens.operators.setups import Setup, SetupError, check_setups, resolve_columns
+from flowlens.plans import common
 
 SETUP_SCHEMA = ("setup_id int, name string, kind string, classifier string, label_col string, "
                 "feature_cols array<string>, max_depth array<int>, num_trees array<int>, "
@@ -169,3 +170,16 @@ def test_saved_cross_validator_matches_fold_loop(spark, scratch):
     assert model.stages[-1].getMaxDepth() == (1 if mean[1] > mean[3] else 3)
     with pytest.raises(ValueError):
         training.fit_saved_estimator(path, df, "FLOW_ID", folds=1)
+
+
+def test_cross_validator_gets_only_the_columns_it_needs(spark, tiny, scratch, monkeypatch):
+    flows, setup = common.flows(spark, tiny), common.setup(spark, tiny, 2)
+    training.save_estimator(training.setup_estimator(setup, flows.schema), f"{scratch}/setup")
+    given = []
+
+    class Fitted:
+        bestModel, avgMetrics = None, [0.5]
+
+    monkeypatch.setattr(training.CrossValidator, "fit", lambda self, rows: given.append(rows) or Fitted)
+    training.fit_saved_estimator(f"{scratch}/setup", flows, common.FLOW_KEY)
+    assert sorted(given[0].columns) == sorted(["Label", "_fold", *setup.feature_cols])
