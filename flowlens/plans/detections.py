@@ -148,11 +148,13 @@ def preview_predictions(spark: SparkSession, data_dir: str,
             .orderBy("det_id").limit(n))
 
 
-def find_flows(spark: SparkSession, data_dir: str, wanted: DataFrame,
+def join_flows(spark: SparkSession, data_dir: str, wanted: DataFrame,
                columns: list[str]) -> DataFrame:
-    """``flow_id`` and ``columns`` of the ``wanted`` flows: the stored flow, else its first live record.
+    """The ``wanted`` rows, one per ``flow_id``, with ``columns`` of their flows.
 
-    Other flows are left out before any grouping; flows that are nowhere have no row.
+    They come from the stored flow, else from its first live record; for flows
+    that are nowhere they are null. One join sorted by flow also serves the
+    grouping, so a task holds its share of the flows once.
     """
     flow = [F.col(common.FLOW_KEY).alias("flow_id"), F.struct(*columns).alias("flow")]
     stored = F.struct(F.lit("").alias("topic"), F.lit(-1).alias("partition"),
@@ -163,8 +165,10 @@ def find_flows(spark: SparkSession, data_dir: str, wanted: DataFrame,
         decoded = messages.decode_records(records.filter(F.col("topic") == topic), fmt, schema)
         found = found.unionByName(messages.filter_required(decoded, schema).select(
             *flow, F.struct("topic", "partition", "offset").alias("place")))
-    return found.join(wanted.select("flow_id"), "flow_id", "left_semi").groupBy("flow_id").agg(
-        F.min_by("flow", "place").alias("flow")).select("flow_id", "flow.*")
+    kept = [c for c in wanted.columns if c != "flow_id"]
+    return wanted.join(found, "flow_id", "left").groupBy("flow_id").agg(
+        *[F.any_value(c).alias(c) for c in kept],
+        F.min_by("flow", "place").alias("flow")).select("flow_id", *kept, "flow.*")
 
 
 def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +182,7 @@ def alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     per_flow = read_table(spark, data_dir, DETECTIONS).groupBy("flow_id").agg(
         F.min(alarm).alias("first"), F.max(alarm).alias("last"))
     flagged = F.col("first").isNotNull()
-    ends = find_flows(spark, data_dir, per_flow, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR"])
-    return (per_flow.join(ends, "flow_id", "left")
+    return (join_flows(spark, data_dir, per_flow, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR"])
             .groupBy("IPV4_SRC_ADDR")
             .agg(F.count(F.lit(1)).alias("scored_flows"),
                  F.count(F.when(flagged, 1)).alias("flagged_flows"),

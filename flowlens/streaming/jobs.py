@@ -21,7 +21,7 @@ from flowlens.functions import codecs
 from flowlens.operators import columns, incidents, sampling
 from flowlens.operators.messages import FORMATS
 from flowlens.plans import common
-from flowlens.plans.detections import find_flows
+from flowlens.plans.detections import join_flows
 from flowlens.plans.messages import topic_plans
 from flowlens.session import is_missing_path, materialize
 from flowlens.sources.tables import DETECTIONS, FLOWS, MESSAGES, read_table, table_path
@@ -136,8 +136,8 @@ def group_alarms_into_incidents(spark: SparkSession, data_dir: str,
         read_folder(spark, f"{run}/alarms", "flow_id bigint, first timestamp, setups array<int>")
         .groupBy("flow_id").agg(F.min("first").alias("first"),
                                 F.array_distinct(F.flatten(F.collect_set("setups"))).alias("setups")))
-    flows = find_flows(spark, data_dir, alarms, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR", "FLOW_START"])
-    found = incidents.group_incidents(alarms.join(flows, "flow_id", "left").select(
+    flows = join_flows(spark, data_dir, alarms, ["IPV4_SRC_ADDR", "IPV4_DST_ADDR", "FLOW_START"])
+    found = incidents.group_incidents(flows.select(
         F.col("IPV4_SRC_ADDR").alias("source"), F.coalesce("FLOW_START", "first").alias("at"),
         F.col("IPV4_DST_ADDR").alias("target"), "setups"))
     return found.withColumnRenamed("source", "IPV4_SRC_ADDR")

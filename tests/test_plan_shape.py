@@ -76,3 +76,10 @@ def test_curves_never_deal_scores_out_by_detector_alone(spark, data_root):
 def test_binned_areas_read_detections_once(spark, data_root):
     df = detections.area_under_pr_binned(spark, os.path.join(data_root, "sf0.001"))
     assert "FileScan" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alarms_meet_their_flows_in_one_join(spark, data_root):
+    # Each further join sorts and holds a task's share of the flows once more.
+    df = detections.alarms_by_source(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin \w+", plan)) == 1
